@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailscope.operators import approx as ap
 from mailscope.operators import deliveries as dv
 from mailscope.operators import graph as gr
+from mailscope.operators import ingest as ig
 from mailscope.operators import people as pe
 from mailscope.operators import quality as qa
 from mailscope.operators import reports as rp
@@ -21,7 +22,7 @@ from mailscope.operators import responses as rs
 from mailscope.operators import shares as sh
 from mailscope.operators import threads as th
 from mailscope.session import use_utc
-from mailscope.sources.archive import MAIL_STORE, read_table
+from mailscope.sources.archive import MAIL_FILES, MAIL_STORE, PARSER_RULES, read_table
 from mailscope.sources.store import load_message_store
 
 
@@ -237,3 +238,66 @@ def approx_heavy_connections(
     spark: SparkSession, folder: str, share: float = 0.001, error: float = 0.0002
 ) -> DataFrame:
     return ap.approx_heavy_connections(deliveries(spark, folder), share, error)
+
+
+# Ingestion
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_table(spark, folder, MAIL_FILES)
+
+
+def _rules(spark: SparkSession, folder: str) -> ig.ParserRules:
+    return ig.load_parser_rules(read_table(spark, folder, PARSER_RULES))
+
+
+def _current_split(spark: SparkSession, folder: str, skips=()) -> DataFrame:
+    return ig.split_headers_body(ig.current_mail_files(_files(spark, folder)), skips)
+
+
+def current_mail_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.current_mail_files(_files(spark, folder))
+
+
+def split_headers_body(spark: SparkSession, folder: str) -> DataFrame:
+    return _current_split(spark, folder, _rules(spark, folder).skips)
+
+
+def extract_message_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.extract_message_metadata(_current_split(spark, folder))
+
+
+def normalize_message_times(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    return ig.normalize_message_times(_current_split(spark, folder), zone)
+
+
+def extract_participants(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.extract_participants(_current_split(spark, folder))
+
+
+def classify_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    return ig.classify_subjects(_current_split(spark, folder))
+
+
+def extract_body_text(spark: SparkSession, folder: str) -> DataFrame:
+    rules = _rules(spark, folder)
+    return ig.extract_body_text(_current_split(spark, folder, rules.skips), rules)
+
+
+def extract_quoted_originals(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    return ig.extract_quoted_originals(_current_split(spark, folder), zone)
+
+
+def ingest_mail_corpus(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    return ig.ingest_mail_corpus(_files(spark, folder), _rules(spark, folder), zone)
+
+
+def rejected_messages(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    return ig.rejected_messages(_files(spark, folder), _rules(spark, folder), zone)
+
+
+def late_arrivals(
+    spark: SparkSession, folder: str, zone: str = "UTC", threshold_seconds: int = 86400
+) -> DataFrame:
+    return ig.late_arrivals(_files(spark, folder), zone, threshold_seconds)
