@@ -21,7 +21,9 @@ from mailscope.operators import reports as rp
 from mailscope.operators import responses as rs
 from mailscope.operators import shares as sh
 from mailscope.operators import threads as th
-from mailscope.session import use_utc
+from mailscope.plans import catalog as ct
+from mailscope.session import scratch_folder, use_utc
+from mailscope.sources import views as vw
 from mailscope.sources.archive import MAIL_FILES, MAIL_STORE, PARSER_RULES, read_table
 from mailscope.sources.store import load_message_store
 
@@ -301,3 +303,30 @@ def late_arrivals(
     spark: SparkSession, folder: str, zone: str = "UTC", threshold_seconds: int = 86400
 ) -> DataFrame:
     return ig.late_arrivals(_files(spark, folder), zone, threshold_seconds)
+
+
+# SQL access and the report catalog
+
+
+def adhoc_sql_over_views(spark: SparkSession, folder: str, text: str | None = None) -> DataFrame:
+    """Register ``emails`` and ``exploded`` for the archive and run ``text``
+    (by default a sample joining both views)."""
+    vw.register_views(spark, messages(spark, folder))
+    return vw.adhoc_sql(spark, text or vw.SAMPLE_SQL)
+
+
+def report_by_code(spark: SparkSession, folder: str, code: int | str = 1) -> DataFrame:
+    """Run one numbered report (by code or name) over the archive."""
+    return ct.run_report(code, messages(spark, folder))
+
+
+def export_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write all twenty reports, each to its own folder, and return a manifest
+    (code, name, path, rows). Without ``out_dir`` the reports go to a new
+    folder under the shared checkpoint folder."""
+    out = out_dir or scratch_folder(spark, "reports")
+    written = ct.export_reports(messages(spark, folder), out)
+    manifest = [
+        (code, name, path, spark.read.parquet(path).count()) for code, name, path in written
+    ]
+    return spark.createDataFrame(manifest, "code int, name string, path string, rows bigint")
