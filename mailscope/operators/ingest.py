@@ -69,16 +69,21 @@ def current_mail_files(files: DataFrame) -> DataFrame:
     return latest.select("path", F.col("v.raw").alias("raw"), F.col("v.modified_at").alias("modified_at"))
 
 
-def _split(files: DataFrame, skip_names=()) -> DataFrame:
+def _split(files: DataFrame, skip_names=(), keep=()) -> DataFrame:
     head, body = split_sections(unix_newlines(F.col("raw")))
     sections = files.select(
         "path",
         "modified_at",
+        *keep,
         header_fields(head, skip_names).alias("_fields"),
         body.alias("body_raw"),
     )
     return sections.select(
-        "path", "modified_at", first_per_name(F.col("_fields")).alias("headers"), "body_raw"
+        "path",
+        "modified_at",
+        *keep,
+        first_per_name(F.col("_fields")).alias("headers"),
+        "body_raw",
     )
 
 
@@ -193,15 +198,27 @@ def extract_quoted_originals(split: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def parse_messages(files: DataFrame, rules: ParserRules, zone: str = "UTC") -> DataFrame:
-    """Every current message file parsed into (path, header, body, issues).
+    """Every current message file parsed into (path, header, body, issues,
+    accepted).
 
     ``issues`` names what is missing among id, timestamp and sender, plus a
     note when recipient tokens held no address. A message is accepted when
     none of the three is missing.
     """
-    split = _split(current_mail_files(files), rules.skips)
+    return parse_files(current_mail_files(files), rules, zone).drop("modified_at")
+
+
+def parse_files(
+    files: DataFrame, rules: ParserRules, zone: str = "UTC", keep=()
+) -> DataFrame:
+    """Parse file rows as they are (no version reduction); also keeps
+    ``modified_at`` and the columns named in ``keep``. Row-level, so it works
+    on streams too."""
+    split = _split(files, rules.skips, keep)
     parts = split.select(
         "path",
+        "modified_at",
+        *keep,
         "headers",
         "body_raw",
         *metadata_columns(),
@@ -226,6 +243,8 @@ def parse_messages(files: DataFrame, rules: ParserRules, zone: str = "UTC") -> D
     accepted = F.col("id").isNotNull() & F.col("timestamp").isNotNull() & F.col("from").isNotNull()
     return parts.select(
         "path",
+        "modified_at",
+        *keep,
         header.alias("header"),
         F.struct("text", "sent_at").alias("body"),
         issues.alias("issues"),

@@ -24,6 +24,7 @@ from mailscope.operators import threads as th
 from mailscope.plans import catalog as ct
 from mailscope.session import scratch_folder, use_utc
 from mailscope.sources import views as vw
+from mailscope.streaming import reports as sr
 from mailscope.sources.archive import MAIL_FILES, MAIL_STORE, PARSER_RULES, read_table
 from mailscope.sources.store import load_message_store
 
@@ -330,3 +331,45 @@ def export_reports(spark: SparkSession, folder: str, out_dir: str | None = None)
         (code, name, path, spark.read.parquet(path).count()) for code, name, path in written
     ]
     return spark.createDataFrame(manifest, "code int, name string, path string, rows bigint")
+
+
+# Streams. Each call runs the stream to the end of the available input in a
+# new folder under the shared checkpoint folder (pass ``work`` to resume an
+# earlier run), then returns the report it maintains.
+
+
+def _stream_folder(spark: SparkSession, name: str, work: str | None) -> str:
+    return work or scratch_folder(spark, f"stream-{name}")
+
+
+def streaming_daily_volume(
+    spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
+) -> DataFrame:
+    use_utc(spark)
+    base = _stream_folder(spark, "daily-volume", work)
+    files = sr.read_mail_file_stream(spark, folder, f"{MAIL_FILES}.parquet")
+    q = sr.start_daily_volume(files, _rules(spark, folder), f"{base}/totals", f"{base}/checkpoint", zone)
+    q.awaitTermination()
+    return sr.read_daily_volume(spark, f"{base}/totals")
+
+
+def streaming_hourly_messages(
+    spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
+) -> DataFrame:
+    use_utc(spark)
+    base = _stream_folder(spark, "hourly-messages", work)
+    files = sr.read_mail_file_stream(spark, folder, f"{MAIL_FILES}.parquet")
+    q = sr.start_hourly_messages(files, _rules(spark, folder), f"{base}/log", f"{base}/checkpoint", zone)
+    q.awaitTermination()
+    return sr.read_hourly_messages(spark, f"{base}/log")
+
+
+def streaming_daily_received(
+    spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
+) -> DataFrame:
+    use_utc(spark)
+    base = _stream_folder(spark, "daily-received", work)
+    store = sr.read_store_stream(spark, folder, f"{MAIL_STORE}.parquet")
+    q = sr.start_daily_received(store, f"{base}/log", f"{base}/checkpoint", zone)
+    q.awaitTermination()
+    return sr.read_daily_received(spark, f"{base}/log")

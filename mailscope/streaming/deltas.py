@@ -1,0 +1,113 @@
+"""Signed deltas from per-key versions, with Spark's state store."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+
+def _fields(schema: T.StructType, names: Sequence[str]) -> list[T.StructField]:
+    by_name = {f.name: f for f in schema.fields}
+    return [T.StructField(n, by_name[n].dataType, True) for n in names]
+
+
+def _missing(x) -> bool:
+    return x is None or (isinstance(x, float) and x != x)
+
+
+def _converter(data_type: T.DataType):
+    """Plain Python values for state and output (pandas turns nullable
+    integers into floats)."""
+    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return lambda x: None if _missing(x) else int(x)
+    if isinstance(data_type, T.BooleanType):
+        return lambda x: None if _missing(x) else bool(x)
+    if isinstance(data_type, T.StringType):
+        return lambda x: None if _missing(x) else str(x)
+    raise TypeError(f"version_deltas takes integer, boolean and string columns, not {data_type}")
+
+
+def version_deltas(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    payload: Sequence[str],
+    weights: Sequence[str],
+    keep: str = "max",
+    present: str | None = None,
+) -> DataFrame:
+    """Deltas of each key's winning row, as its rows arrive in any order.
+
+    For every key, the winning row is the one with the greatest (``keep="max"``)
+    or smallest (``keep="min"``) tuple of ``order`` values; null order values
+    lose to any non-null one. When a key's winner changes, the result gets a
+    row of the old winner's ``payload`` with negated ``weights`` and a row of
+    the new winner's ``payload`` and ``weights``. Rows whose boolean column
+    ``present`` is false win as usual but contribute nothing. Columns must be
+    integers, booleans or strings (encode instants as epoch numbers).
+
+    Summing the weights of the result by payload gives, at any point, the
+    totals over the current winners only, independent of arrival order and
+    batch boundaries. State holds one winner per key.
+    """
+    if keep not in ("max", "min"):
+        raise ValueError("keep must be 'max' or 'min'")
+    schema = rows.schema
+    flag = [present] if present else []
+    state_fields = _fields(schema, [*order, *payload, *weights, *flag])
+    state_schema = T.StructType(state_fields)
+    out_schema = T.StructType(
+        _fields(schema, payload) + [T.StructField(w, T.LongType(), True) for w in weights]
+    )
+    n_order = len(order)
+    n_payload = len(payload)
+    cols = [*order, *payload, *weights, *flag]
+    convert = [_converter(f.dataType) for f in state_fields]
+
+    def rank(values) -> tuple:
+        # Nulls rank below every value when keeping the maximum, above every
+        # value when keeping the minimum; the flag makes that comparable.
+        ranked = []
+        for v in values:
+            missing = v is None
+            if keep == "max":
+                ranked.append((0, None) if missing else (1, v))
+            else:
+                ranked.append((1, None) if missing else (0, v))
+        return tuple(ranked)
+
+    def better(a: tuple, b: tuple) -> bool:
+        return rank(a) > rank(b) if keep == "max" else rank(a) < rank(b)
+
+    def contribution(values: tuple, sign: int) -> list:
+        if present and not values[-1]:
+            return []
+        pay = list(values[n_order : n_order + n_payload])
+        w = values[n_order + n_payload : n_order + n_payload + len(weights)]
+        return [pay + [sign * int(x) if x is not None else None for x in w]]
+
+    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState):
+        best = tuple(state.get) if state.exists else None
+        start = best
+        for pdf in pdfs:
+            for raw in pdf[cols].itertuples(index=False, name=None):
+                rec = tuple(c(x) for c, x in zip(convert, raw))
+                if best is None or better(rec[:n_order], best[:n_order]):
+                    best = rec
+        if best is None or best == start:
+            return
+        out = []
+        if start is not None:
+            out += contribution(start, -1)
+        out += contribution(best, +1)
+        state.update(tuple(best))
+        if out:
+            yield pd.DataFrame(out, columns=[*payload, *weights])
+
+    return rows.groupBy(*keys).applyInPandasWithState(
+        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+    )
