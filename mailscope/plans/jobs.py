@@ -21,11 +21,18 @@ from mailscope.operators import reports as rp
 from mailscope.operators import responses as rs
 from mailscope.operators import shares as sh
 from mailscope.operators import threads as th
+from mailscope.operators import topics as tp
 from mailscope.plans import catalog as ct
 from mailscope.session import scratch_folder, use_utc
 from mailscope.sources import views as vw
 from mailscope.streaming import reports as sr
-from mailscope.sources.archive import MAIL_FILES, MAIL_STORE, PARSER_RULES, read_table
+from mailscope.sources.archive import (
+    MAIL_CATEGORIES,
+    MAIL_FILES,
+    MAIL_STORE,
+    PARSER_RULES,
+    read_table,
+)
 from mailscope.sources.store import load_message_store
 
 
@@ -373,3 +380,14 @@ def streaming_daily_received(
     q = sr.start_daily_received(store, f"{base}/log", f"{base}/checkpoint", zone)
     q.awaitTermination()
     return sr.read_daily_received(spark, f"{base}/log")
+
+
+# Topics
+
+
+def message_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    rules = _rules(spark, folder)
+    parsed = ig.parse_messages(_files(spark, folder), rules)
+    categories = read_table(spark, folder, MAIL_CATEGORIES)
+    return tp.message_topic_classifier(parsed, categories)
