@@ -17,17 +17,25 @@ FIELD_NAME = r"^[!-9;-~]+$"
 HEADER_END = r"\n[^\S\n]*\n|\n[^\S\n]+\z"
 
 
-def split_sections(text: Column) -> tuple[Column, Column]:
-    """(header text, body) of a message with LF line ends.
+def section_parts(text: Column) -> Column:
+    """[header text with a leading newline, body] of a message with LF line
+    ends, or just [header text] when no line ends the header section.
 
-    The header ends at the first empty or whitespace-only line; the body is
-    everything after that line (one trailing line end dropped), or null when
-    there is no such line.
+    The header ends at the first empty or whitespace-only line. Compute this
+    once per message (it scans the whole text) and then take
+    :func:`header_section` and :func:`body_section` from it.
     """
-    parts = F.split(F.concat(F.lit("\n"), text), HEADER_END, 2)
-    head = F.substring(F.get(parts, 0), 2, 1 << 30)
-    body = F.when(F.size(parts) == 2, F.regexp_replace(F.get(parts, 1), r"\n\z", ""))
-    return head, body
+    return F.split(F.concat(F.lit("\n"), text), HEADER_END, 2)
+
+
+def header_section(parts: Column) -> Column:
+    return F.substring(F.get(parts, 0), 2, 1 << 30)
+
+
+def body_section(parts: Column) -> Column:
+    """Everything after the header-ending line (one trailing line end
+    dropped), or null when there is no such line."""
+    return F.when(F.size(parts) == 2, F.regexp_replace(F.get(parts, 1), r"\n\z", ""))
 
 
 def header_fields(head: Column, skip_names: Iterable[str] = ()) -> Column:

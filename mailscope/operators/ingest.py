@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.functions.addresses import address_list, as_address, dropped_tokens, first_address
-from mailscope.functions.headers import field_value, first_per_name, header_fields, split_sections
+from mailscope.functions.headers import (
+    body_section,
+    field_value,
+    first_per_name,
+    header_fields,
+    header_section,
+    section_parts,
+)
 from mailscope.functions.subjects import classify_subject
 from mailscope.functions.text import empty_to_null, regex_quote, trim_blanks, unix_newlines
 from mailscope.functions.timestamps import parse_date_header, parse_quoted_sent
@@ -70,13 +77,17 @@ def current_mail_files(files: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame, skip_names=(), keep=()) -> DataFrame:
-    head, body = split_sections(unix_newlines(F.col("raw")))
-    sections = files.select(
+    # Three projections, so that each expensive intermediate (the split of
+    # the whole text, the raw field list) is computed once per message.
+    parts = files.select(
+        "path", "modified_at", *keep, section_parts(unix_newlines(F.col("raw"))).alias("_parts")
+    )
+    sections = parts.select(
         "path",
         "modified_at",
         *keep,
-        header_fields(head, skip_names).alias("_fields"),
-        body.alias("body_raw"),
+        header_fields(header_section(F.col("_parts")), skip_names).alias("_fields"),
+        body_section(F.col("_parts")).alias("body_raw"),
     )
     return sections.select(
         "path",
@@ -97,28 +108,47 @@ def split_headers_body(files: DataFrame, skip_names=()) -> DataFrame:
     return _split(files, skip_names).select("path", "headers", "body_raw")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed before any later filter.
+
+    Catalyst pushes filters below projections by inlining the projected
+    expressions into the condition; for the parsing expressions that would
+    run the whole parse twice. A filter cannot move below a generator whose
+    output it reads, so the columns are passed through a one-element
+    ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _value(name: str) -> Column:
     return field_value(F.col("headers"), name)
 
 
-def metadata_columns() -> list[Column]:
-    """id, content_type, charset and attachment from ``headers``."""
-    ctype = _value("content-type")
+def metadata_columns(
+    message_id: Column | None = None, ctype: Column | None = None, filename: Column | None = None
+) -> list[Column]:
+    """id, content_type, charset and attachment, from the raw header values
+    (looked up in ``headers`` when not given)."""
+    message_id = _value("message-id") if message_id is None else message_id
+    ctype = _value("content-type") if ctype is None else ctype
+    filename = _value("x-filename") if filename is None else filename
     charset = F.regexp_replace(
         trim_blanks(F.regexp_extract(ctype, r"(?i)charset=([^;]*)", 1)), r'^"|"$', ""
     )
     return [
-        empty_to_null(_value("message-id")).alias("id"),
+        empty_to_null(message_id).alias("id"),
         empty_to_null(trim_blanks(F.substring_index(ctype, ";", 1))).alias("content_type"),
         F.when(ctype.rlike("(?i)charset="), empty_to_null(trim_blanks(charset))).alias("charset"),
-        empty_to_null(_value("x-filename")).alias("attachment"),
+        empty_to_null(filename).alias("attachment"),
     ]
 
 
-def participant_columns() -> list[Column]:
-    """from, to, cc, bcc and dropped (tokens without an address) from ``headers``."""
-    sender = first_address(_value("from"))
-    lists = {n: _value(n) for n in ("to", "cc", "bcc")}
+def participant_columns(values: dict[str, Column] | None = None) -> list[Column]:
+    """from, to, cc, bcc and dropped (tokens without an address), from the
+    raw header values (looked up in ``headers`` when not given)."""
+    values = values or {n: _value(n) for n in ("from", "to", "cc", "bcc")}
+    sender = first_address(values["from"])
+    lists = {n: values[n] for n in ("to", "cc", "bcc")}
     return [
         F.when(sender.isNotNull(), as_address(sender)).alias("from"),
         *[address_list(v).alias(n) for n, v in lists.items()],
@@ -139,15 +169,19 @@ def body_text(body: Column, drop_names) -> Column:
     return F.regexp_replace(body, f"^(?:{line}(?:\\n|\\z))*+", "")
 
 
-def quoted_columns(zone: str = "UTC") -> list[Column]:
-    """sent_at, quoted_from, quoted_to and quoted_subject of the first quoted
-    original in ``body_raw`` (the non-blank lines after the first marker line)."""
-    block = F.regexp_extract(
-        F.col("body_raw"),
-        regex_quote(QUOTE_MARKER) + r"[^\n]*((?:\n[^\S\n]*\S[^\n]*)*)",
-        1,
+def quoted_block(body: Column) -> Column:
+    """The non-blank lines after the first line holding the quote marker."""
+    return F.regexp_extract(
+        body, regex_quote(QUOTE_MARKER) + r"[^\n]*((?:\n[^\S\n]*\S[^\n]*)*)", 1
     )
 
+
+def quoted_columns(zone: str = "UTC", block: Column | None = None) -> list[Column]:
+    """sent_at, quoted_from, quoted_to and quoted_subject of the first quoted
+    original (``block`` as from :func:`quoted_block`, by default of
+    ``body_raw``)."""
+    block = quoted_block(F.col("body_raw")) if block is None else block
+
     def quoted(name: str) -> Column:
         found = F.regexp_extract_all(block, F.lit(f"(?im)^{name}:[ \\t]*([^\\n]*)$"), 1)
         return trim_blanks(F.get(found, 0))
@@ -194,7 +228,8 @@ def extract_body_text(split: DataFrame, rules: ParserRules) -> DataFrame:
 
 
 def extract_quoted_originals(split: DataFrame, zone: str = "UTC") -> DataFrame:
-    return split.where(has_quote()).select("path", *quoted_columns(zone))
+    blocks = split.where(has_quote()).select("path", quoted_block(F.col("body_raw")).alias("_q"))
+    return blocks.select("path", *quoted_columns(zone, F.col("_q")))
 
 
 def parse_messages(files: DataFrame, rules: ParserRules, zone: str = "UTC") -> DataFrame:
@@ -215,18 +250,32 @@ def parse_files(
     ``modified_at`` and the columns named in ``keep``. Row-level, so it works
     on streams too."""
     split = _split(files, rules.skips, keep)
-    parts = split.select(
+    names = ["message-id", "date", "from", "to", "cc", "bcc", "subject", "content-type",
+             "x-filename"]
+    # Raw values first, in their own projection, so that each header lookup
+    # and the quoted block run once per message rather than once per use.
+    values = split.select(
         "path",
         "modified_at",
         *keep,
-        "headers",
         "body_raw",
-        *metadata_columns(),
-        parse_date_header(_value("date"), zone).alias("timestamp"),
-        *participant_columns(),
-        classify_subject(_value("subject")).alias("subject"),
+        *[_value(n).alias(f"_v_{n}") for n in names],
+        F.when(has_quote(), quoted_block(F.col("body_raw"))).alias("_q"),
+    )
+
+    def v(name: str) -> Column:
+        return F.col(f"_v_{name}")
+
+    parts = values.select(
+        "path",
+        "modified_at",
+        *keep,
+        *metadata_columns(v("message-id"), v("content-type"), v("x-filename")),
+        parse_date_header(v("date"), zone).alias("timestamp"),
+        *participant_columns({n: v(n) for n in ("from", "to", "cc", "bcc")}),
+        classify_subject(v("subject")).alias("subject"),
         body_text(F.col("body_raw"), rules.keywords + rules.skips).alias("text"),
-        F.when(has_quote(), quoted_columns(zone)[0]).alias("sent_at"),
+        quoted_columns(zone, F.col("_q"))[0].alias("sent_at"),
     )
     header = F.struct(
         "id", "timestamp", "from", "to", "cc", "bcc", "subject", "content_type", "charset",
@@ -241,7 +290,7 @@ def parse_files(
         )
     )
     accepted = F.col("id").isNotNull() & F.col("timestamp").isNotNull() & F.col("from").isNotNull()
-    return parts.select(
+    return computed_once(parts).select(
         "path",
         "modified_at",
         *keep,
@@ -286,8 +335,10 @@ def late_arrivals(
 ) -> DataFrame:
     """Current message files written more than ``threshold_seconds`` after
     their own Date, with the delay in whole seconds (rounded down)."""
-    timed = _split(current_mail_files(files)).select(
-        "path", parse_date_header(_value("date"), zone).alias("timestamp"), "modified_at"
+    timed = computed_once(
+        _split(current_mail_files(files)).select(
+            "path", parse_date_header(_value("date"), zone).alias("timestamp"), "modified_at"
+        )
     )
     delay = F.floor(
         (F.unix_micros(F.col("modified_at")) - F.unix_micros(F.col("timestamp"))) / 1_000_000
