@@ -34,24 +34,34 @@ def distinct_ids(addresses: Column) -> Column:
     )
 
 
-def _last_per_id(addresses: Column, kind: str) -> Column:
-    """One (receiver, receiver_domain, receiver_type) per distinct non-null id of a
-    list; a repeated id takes the domain of its last element."""
-    lst = addresses
-    unique_last = F.filter(
-        lst,
-        lambda a, i: a["id"].isNotNull()
-        & ~F.exists(
-            F.slice(lst, i + 2, F.greatest(F.size(lst), F.lit(1))),
-            lambda b: b["id"] == a["id"],
+def _sorted_by_id(addresses: Column) -> Column:
+    """Non-null addresses sorted by id and, within an id, last element first."""
+    indexed = F.transform(
+        addresses,
+        lambda a, i: F.named_struct(
+            F.lit("id"), a["id"], F.lit("neg_pos"), -i, F.lit("domain"), a["domain"]
         ),
     )
+    return F.array_sort(F.filter(indexed, lambda a: a["id"].isNotNull()))
+
+
+def _last_per_id(sorted_col: Column, kind: str) -> Column:
+    """One (receiver, receiver_domain, receiver_type) per distinct id of a list
+    sorted by :func:`_sorted_by_id` (a column, so it is sorted once); a
+    repeated id takes the domain of its last element. O(n log n) per list."""
+    firsts = F.filter(
+        sorted_col,
+        lambda a, i: (i == 0) | (F.get(sorted_col, i - 1)["id"] != a["id"]),
+    )
     return F.transform(
-        unique_last,
-        lambda a: F.struct(
-            a["id"].alias("receiver"),
-            F.coalesce(a["domain"], F.lit("")).alias("receiver_domain"),
-            F.lit(kind).alias("receiver_type"),
+        firsts,
+        lambda a: F.named_struct(
+            F.lit("receiver"),
+            a["id"],
+            F.lit("receiver_domain"),
+            F.coalesce(a["domain"], F.lit("")),
+            F.lit("receiver_type"),
+            F.lit(kind),
         ),
     )
 
@@ -74,12 +84,15 @@ def explode_recipients(messages: DataFrame) -> DataFrame:
     message before the fan-out, so a filter on it runs below the generator.
     """
     h = "header."
+    # Lists are sorted in their own projection, so each is sorted once.
+    sorted_lists = messages.select(
+        "*",
+        *[_sorted_by_id(address_list(n)).alias(f"_s_{n}") for n in ("to", "cc", "bcc")],
+    )
     recipients = F.concat(
-        _last_per_id(address_list("to"), "to"),
-        _last_per_id(address_list("cc"), "cc"),
-        _last_per_id(address_list("bcc"), "bcc"),
+        *[_last_per_id(F.col(f"_s_{n}"), n) for n in ("to", "cc", "bcc")]
     )
-    per_message = messages.select(
+    per_message = sorted_lists.select(
         F.col(h + "id").alias("id"),
         F.col(h + "charset").alias("charset"),
         F.col(h + "content_type").alias("content_type"),

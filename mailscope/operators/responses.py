@@ -2,23 +2,27 @@
 
 A response to an original message ``o`` is a message ``r`` going back from
 one of ``o``'s recipients to ``o``'s sender, later than ``o``, whose subject
-contains every word of ``o``'s subject. This is the only self-join in the
-library, and it is planned as an equi-join:
-
-* both sides are reduced to one row per (message, recipient);
-* the original side also carries one *key word* of its subject (its longest
-  word), and the response side is exploded by its subject words;
-* the join key is (o.sender, o.recipient, key word) = (r.recipient,
-  r.sender, r.word), which splits even the busiest sender-receiver pair by
-  subject vocabulary, so the join never degenerates into a per-pair cross
-  product; AQE splits whatever skew remains;
-* the remaining conditions (later time, word containment) are residual
-  filters, and the earliest response per original is a min-aggregate.
+contains every word of ``o``'s subject; each original keeps its earliest
+response. This is the library's only self-join, planned so that no step
+pairs up originals with responses wholesale:
+
+1. Messages are reduced to one per Message-ID, and originals are exploded to
+   one row per (sender, recipient, word set) -- the *key*.
+2. Each distinct key picks its rarest word (by how many subjects use it).
+   Keys are joined to responses, exploded by their words, on (pair, that
+   word), and the containment test runs on that small candidate set. The
+   join runs once per distinct subject of a pair, not once per message.
+3. The earliest qualifying response after each original is an as-of lookup,
+   done with running window frames: first within one-day buckets of a key,
+   then, for originals still unanswered, over the per-bucket earliest
+   responses of later buckets. Window partitions are therefore bounded by a
+   day of one key's mail or by the number of days in the archive, never by
+   the size of a busy pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.subjects import subject_words
@@ -27,6 +31,9 @@ from mailscope.operators.deliveries import address_list
 from mailscope.operators.people import all_recipient_ids
 from mailscope.sources.store import dedupe_messages
 
+DAY_MICROS = 86_400_000_000
+KEY = ["o_sender", "o_rcpt", "o_words"]
+
 
 def _narrow(messages: DataFrame) -> DataFrame:
     """Only the columns matching needs, so the de-duplication shuffle is small."""
@@ -42,38 +49,53 @@ def _narrow(messages: DataFrame) -> DataFrame:
     return messages.select("path", header.alias("header"))
 
 
-def _key_word(words):
-    ranked = F.transform(
-        words, lambda w: F.named_struct(F.lit("neg_len"), -F.length(w), F.lit("word"), w)
-    )
-    return F.array_min(ranked)["word"]
-
-
-def matched_responses_all(messages: DataFrame) -> DataFrame:
-    """Every original message with its earliest response and the response time.
-
-    Messages are first reduced to one per Message-ID. Ties between equally
-    early responses go to the smallest response id.
-    """
+def matching_messages(messages: DataFrame) -> DataFrame:
+    """(id, sender, ts, rcpts, words): one row per Message-ID with an id, a
+    sender and a time; rcpts excludes the sender; words are sorted."""
     m = dedupe_messages(_narrow(messages))
     sender = F.col("header.from.id")
-    flat = m.where(
+    return m.where(
         F.col("header.id").isNotNull() & sender.isNotNull() & F.col("header.timestamp").isNotNull()
     ).select(
         F.col("header.id").alias("id"),
         sender.alias("sender"),
         F.col("header.timestamp").alias("ts"),
         F.filter(all_recipient_ids(), lambda x: x != sender).alias("rcpts"),
-        subject_words(F.col("header.subject.text")).alias("words"),
+        F.array_sort(subject_words(F.col("header.subject.text"))).alias("words"),
+    )
+
+
+def _earliest_after(rows: DataFrame, partition: list[str], order: Column) -> Column:
+    """Running 'nearest later event' over rows sorted newest first."""
+    w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    return F.last("event", ignorenulls=True).over(w)
+
+
+def matched_responses_all(messages: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
+    """Every original message with its earliest response and the response time.
+
+    Ties between equally early responses go to the smallest response id.
+    """
+    flat = matching_messages(messages)
     originals = flat.where(F.size("words") > 0).select(
         F.col("id").alias("o_id"),
         F.col("sender").alias("o_sender"),
         F.col("ts").alias("o_ts"),
         F.col("words").alias("o_words"),
-        _key_word(F.col("words")).alias("o_key"),
         F.explode("rcpts").alias("o_rcpt"),
     )
+    word_use = flat.select(F.explode("words").alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("uses")
+    )
+    keys = originals.select(*KEY).distinct()
+    rarest = (
+        keys.select(*KEY, F.explode("o_words").alias("word"))
+        .join(word_use, "word")
+        .groupBy(*KEY)
+        .agg(F.min(F.struct("uses", "word"))["word"].alias("key_word"))
+    )
     responses = flat.select(
         F.col("id").alias("r_id"),
         F.col("sender").alias("r_sender"),
@@ -81,23 +103,65 @@ def matched_responses_all(messages: DataFrame) -> DataFrame:
         F.col("words").alias("r_words"),
         F.explode("rcpts").alias("r_rcpt"),
     ).select("*", F.explode("r_words").alias("r_word"))
-    pairs = originals.join(
-        responses,
-        (F.col("o_rcpt") == F.col("r_sender"))
-        & (F.col("o_sender") == F.col("r_rcpt"))
-        & (F.col("o_key") == F.col("r_word")),
-    ).where(
-        (F.col("r_ts") > F.col("o_ts"))
-        & (F.size(F.array_except(F.col("o_words"), F.col("r_words"))) == 0)
+    events = (
+        rarest.join(
+            responses,
+            (F.col("o_rcpt") == F.col("r_sender"))
+            & (F.col("o_sender") == F.col("r_rcpt"))
+            & (F.col("key_word") == F.col("r_word")),
+        )
+        .where(F.size(F.array_except(F.col("o_words"), F.col("r_words"))) == 0)
+        .select(*KEY, F.col("r_ts").alias("ts"), F.struct("r_ts", "r_id").alias("event"))
+    )
+
+    def bucket(ts: Column) -> Column:
+        return F.floor(F.unix_micros(ts) / F.lit(bucket_micros))
+
+    # Originals sort after events of the same instant (a response must be
+    # strictly later); events of one instant sort by descending id, so the
+    # smallest id is the one seen last.
+    kind = F.lit(1)
+    rows = originals.select(
+        *KEY, "o_id", F.col("o_ts").alias("ts"), kind.alias("is_original"),
+        F.lit(None).cast("struct<r_ts:timestamp,r_id:string>").alias("event"),
+    ).unionByName(
+        events.select(*KEY, F.lit(None).cast("string").alias("o_id"), "ts",
+                      F.lit(0).alias("is_original"), "event")
+    ).withColumn("bucket", bucket(F.col("ts")))
+    newest_first = [F.desc("ts"), F.desc("is_original"), F.desc("event.r_id")]
+    in_bucket = rows.withColumn(
+        "answer", _earliest_after(rows, [*KEY, "bucket"], newest_first)
+    ).where(F.col("is_original") == 1)
+
+    answered = in_bucket.where(F.col("answer").isNotNull())
+    pending = in_bucket.where(F.col("answer").isNull()).drop("answer", "event")
+
+    # Earliest event of each later bucket, found on a table with one row per
+    # (key, bucket): the pending buckets and the buckets holding events.
+    first_per_bucket = events.groupBy(*KEY, bucket(F.col("ts")).alias("bucket")).agg(
+        F.min("event").alias("event")
     )
-    best = pairs.groupBy("o_id", "o_sender", "o_ts").agg(
-        F.min(F.struct("r_ts", "r_id", "r_sender")).alias("b")
+    lookup_rows = pending.select(*KEY, "bucket").distinct().select(
+        *KEY, "bucket", F.lit(1).alias("is_original"),
+        F.lit(None).cast("struct<r_ts:timestamp,r_id:string>").alias("event"),
+    ).unionByName(first_per_bucket.select(*KEY, "bucket", F.lit(0).alias("is_original"), "event"))
+    later = lookup_rows.withColumn(
+        "answer",
+        _earliest_after(lookup_rows, KEY, [F.desc("bucket"), F.desc("is_original")]),
+    ).where((F.col("is_original") == 1) & F.col("answer").isNotNull())
+    from_later = pending.join(later.select(*KEY, "bucket", "answer"), [*KEY, "bucket"])
+
+    cols = ["o_id", "o_sender", "o_rcpt", "ts", "answer"]
+    found = answered.select(*cols).unionByName(from_later.select(*cols))
+    best = found.groupBy("o_id", "o_sender", F.col("ts").alias("o_ts")).agg(
+        F.min(F.struct(F.col("answer.r_ts").alias("r_ts"), F.col("answer.r_id").alias("r_id"),
+                       F.col("o_rcpt").alias("responder"))).alias("b")
     )
     return best.select(
         F.col("o_id").alias("original_id"),
         F.col("b.r_id").alias("response_id"),
         F.col("o_sender").alias("sender"),
-        F.col("b.r_sender").alias("responder"),
+        F.col("b.responder").alias("responder"),
         millis_between(F.col("b.r_ts"), F.col("o_ts")).alias("response_time_in_millis"),
     )
 
