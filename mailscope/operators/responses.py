@@ -29,6 +29,7 @@ from mailscope.functions.subjects import subject_words
 from mailscope.functions.timestamps import millis_between
 from mailscope.operators.deliveries import address_list
 from mailscope.operators.people import all_recipient_ids
+from mailscope.session import checkpoint_root
 from mailscope.sources.store import dedupe_messages
 
 DAY_MICROS = 86_400_000_000
@@ -78,7 +79,10 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = DAY_MICROS)
 
     Ties between equally early responses go to the smallest response id.
     """
-    flat = matching_messages(messages)
+    checkpoint_root(messages.sparkSession)
+    # Materialised once (in the shared checkpoint folder): every later step
+    # reads these messages, and each would otherwise repeat the de-duplication.
+    flat = matching_messages(messages).checkpoint(eager=True)
     originals = flat.where(F.size("words") > 0).select(
         F.col("id").alias("o_id"),
         F.col("sender").alias("o_sender"),
@@ -129,9 +133,11 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = DAY_MICROS)
                       F.lit(0).alias("is_original"), "event")
     ).withColumn("bucket", bucket(F.col("ts")))
     newest_first = [F.desc("ts"), F.desc("is_original"), F.desc("event.r_id")]
-    in_bucket = rows.withColumn(
-        "answer", _earliest_after(rows, [*KEY, "bucket"], newest_first)
-    ).where(F.col("is_original") == 1)
+    in_bucket = (
+        rows.withColumn("answer", _earliest_after(rows, [*KEY, "bucket"], newest_first))
+        .where(F.col("is_original") == 1)
+        .checkpoint(eager=True)
+    )
 
     answered = in_bucket.where(F.col("answer").isNotNull())
     pending = in_bucket.where(F.col("answer").isNull()).drop("answer", "event")
