@@ -58,10 +58,11 @@ def _iso_text(col: Column) -> Column:
 
 
 def to_stored(messages: DataFrame) -> DataFrame:
-    """Messages with their instants rendered as ISO 8601 text."""
+    """Messages with their instants rendered as ISO 8601 text (other columns
+    are kept)."""
     header = F.col("header").withField("timestamp", _iso_text(F.col("header.timestamp")))
     body = F.col("body").withField("sent_at", _iso_text(F.col("body.sent_at")))
-    return messages.select("path", header.alias("header"), body.alias("body"))
+    return messages.withColumns({"header": header, "body": body})
 
 
 def write_messages(
@@ -77,7 +78,7 @@ def write_messages(
     ``partition_by_month`` the store is split into ``month=yyyy-MM`` folders so
     that readers filtering on time prune whole folders.
     """
-    out = to_stored(messages)
+    out = to_stored(messages.select("path", "header", "body"))
     writer_df = out
     if partition_by_month:
         writer_df = out.withColumn("month", F.substring("header.timestamp", 1, 7))
