@@ -190,3 +190,27 @@ def responder_latency_summary(matches: DataFrame) -> DataFrame:
         F.avg(rt).cast("double").alias("avg_ms"),
         F.max(rt).alias("max_ms"),
     )
+
+
+def response_rate_by_sender(messages: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per sender: originals sent (messages with subject words and at least
+    one other recipient), how many got a matched response, and the share."""
+    flat = matching_messages(messages)
+    sent = flat.where((F.size("words") > 0) & (F.size("rcpts") > 0)).groupBy("sender").agg(
+        F.count(F.lit(1)).alias("originals")
+    )
+    answered = matches.groupBy("sender").agg(F.count(F.lit(1)).alias("answered"))
+    return (
+        sent.join(answered, "sender", "left")
+        .select(
+            "sender",
+            "originals",
+            F.coalesce("answered", F.lit(0)).cast("bigint").alias("answered"),
+        )
+        .withColumn(
+            "pct_answered",
+            F.round(F.col("answered").cast("decimal(38,0)") * 100 / F.col("originals"), 4).cast(
+                "double"
+            ),
+        )
+    )

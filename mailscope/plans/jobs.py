@@ -33,13 +33,13 @@ from mailscope.sources.archive import (
     PARSER_RULES,
     read_table,
 )
-from mailscope.sources.store import load_message_store
+from mailscope.sources import store as st
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's stored messages, loaded (typed instants, non-null lists)."""
     use_utc(spark)
-    return load_message_store(read_table(spark, folder, MAIL_STORE))
+    return st.load_message_store(read_table(spark, folder, MAIL_STORE))
 
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,3 +391,19 @@ def message_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
     parsed = ig.parse_messages(_files(spark, folder), rules)
     categories = read_table(spark, folder, MAIL_CATEGORIES)
     return tp.message_topic_classifier(parsed, categories)
+
+
+# Message store, as loaded and de-duplicated
+
+
+def load_message_store(spark: SparkSession, folder: str) -> DataFrame:
+    return messages(spark, folder)
+
+
+def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return st.dedupe_messages(messages(spark, folder))
+
+
+def response_rate_by_sender(spark: SparkSession, folder: str) -> DataFrame:
+    m = messages(spark, folder)
+    return rs.response_rate_by_sender(m, rs.matched_responses_all(m))
