@@ -31,6 +31,26 @@ from mailscope.functions.text import empty_to_null, regex_quote, trim_blanks, un
 from mailscope.functions.timestamps import parse_date_header, parse_quoted_sent
 
 MAX_RULES = 10_000
+
+
+@dataclass(frozen=True)
+class IngestOptions:
+    """Choices the message table can be built with.
+
+    ``attachment_header``: the header naming an attachment (by default
+    ``X-FileName``, which in exported archives names the mailbox file).
+    ``lowercase_addresses``: fold addresses to lower case (kept as written by
+    default, so the same person may appear under differently cased ids).
+    ``line_sep``: separator between kept body lines (``""`` fuses them, as
+    the original line-joining parser did).
+    """
+
+    attachment_header: str = "x-filename"
+    lowercase_addresses: bool = False
+    line_sep: str = "\n"
+
+
+DEFAULT_OPTIONS = IngestOptions()
 QUOTE_MARKER = "-----Original Message-----"
 
 
@@ -143,10 +163,14 @@ def metadata_columns(
     ]
 
 
-def participant_columns(values: dict[str, Column] | None = None) -> list[Column]:
+def participant_columns(
+    values: dict[str, Column] | None = None, lowercase: bool = False
+) -> list[Column]:
     """from, to, cc, bcc and dropped (tokens without an address), from the
     raw header values (looked up in ``headers`` when not given)."""
     values = values or {n: _value(n) for n in ("from", "to", "cc", "bcc")}
+    if lowercase:
+        values = {n: F.lower(v) for n, v in values.items()}
     sender = first_address(values["from"])
     lists = {n: values[n] for n in ("to", "cc", "bcc")}
     return [
@@ -156,7 +180,7 @@ def participant_columns(values: dict[str, Column] | None = None) -> list[Column]
     ]
 
 
-def body_text(body: Column, drop_names) -> Column:
+def body_text(body: Column, drop_names, line_sep: str = "\n") -> Column:
     """The body without its leading blank and header-like lines.
 
     Drops lines from the start while each is blank (spaces or tabs only) or
@@ -166,7 +190,8 @@ def body_text(body: Column, drop_names) -> Column:
     names = "|".join(regex_quote(n) for n in drop_names)
     header_like = f"(?i:(?:{names})):[^\\n]*" if names else None
     line = f"(?:[ \\t]*|{header_like})" if header_like else "[ \\t]*"
-    return F.regexp_replace(body, f"^(?:{line}(?:\\n|\\z))*+", "")
+    text = F.regexp_replace(body, f"^(?:{line}(?:\\n|\\z))*+", "")
+    return text if line_sep == "\n" else F.replace(text, F.lit("\n"), F.lit(line_sep))
 
 
 def quoted_block(body: Column) -> Column:
@@ -232,7 +257,12 @@ def extract_quoted_originals(split: DataFrame, zone: str = "UTC") -> DataFrame:
     return blocks.select("path", *quoted_columns(zone, F.col("_q")))
 
 
-def parse_messages(files: DataFrame, rules: ParserRules, zone: str = "UTC") -> DataFrame:
+def parse_messages(
+    files: DataFrame,
+    rules: ParserRules,
+    zone: str = "UTC",
+    options: IngestOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
     """Every current message file parsed into (path, header, body, issues,
     accepted).
 
@@ -240,18 +270,25 @@ def parse_messages(files: DataFrame, rules: ParserRules, zone: str = "UTC") -> D
     note when recipient tokens held no address. A message is accepted when
     none of the three is missing.
     """
-    return parse_files(current_mail_files(files), rules, zone).drop("modified_at")
+    return parse_files(current_mail_files(files), rules, zone, options=options).drop(
+        "modified_at"
+    )
 
 
 def parse_files(
-    files: DataFrame, rules: ParserRules, zone: str = "UTC", keep=()
+    files: DataFrame,
+    rules: ParserRules,
+    zone: str = "UTC",
+    keep=(),
+    options: IngestOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Parse file rows as they are (no version reduction); also keeps
     ``modified_at`` and the columns named in ``keep``. Row-level, so it works
     on streams too."""
     split = _split(files, rules.skips, keep)
-    names = ["message-id", "date", "from", "to", "cc", "bcc", "subject", "content-type",
-             "x-filename"]
+    attachment = options.attachment_header.lower()
+    names = ["message-id", "date", "from", "to", "cc", "bcc", "subject", "content-type"]
+    names += [attachment] if attachment not in names else []
     # Raw values first, in their own projection, so that each header lookup
     # and the quoted block run once per message rather than once per use.
     values = split.select(
@@ -270,11 +307,13 @@ def parse_files(
         "path",
         "modified_at",
         *keep,
-        *metadata_columns(v("message-id"), v("content-type"), v("x-filename")),
+        *metadata_columns(v("message-id"), v("content-type"), v(attachment)),
         parse_date_header(v("date"), zone).alias("timestamp"),
-        *participant_columns({n: v(n) for n in ("from", "to", "cc", "bcc")}),
+        *participant_columns(
+            {n: v(n) for n in ("from", "to", "cc", "bcc")}, options.lowercase_addresses
+        ),
         classify_subject(v("subject")).alias("subject"),
-        body_text(F.col("body_raw"), rules.keywords + rules.skips).alias("text"),
+        body_text(F.col("body_raw"), rules.keywords + rules.skips, options.line_sep).alias("text"),
         quoted_columns(zone, F.col("_q"))[0].alias("sent_at"),
     )
     header = F.struct(
@@ -301,9 +340,18 @@ def parse_files(
     )
 
 
-def ingest_mail_corpus(files: DataFrame, rules: ParserRules, zone: str = "UTC") -> DataFrame:
+def ingest_mail_corpus(
+    files: DataFrame,
+    rules: ParserRules,
+    zone: str = "UTC",
+    options: IngestOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
     """Accepted messages (path, header, body), with typed instants."""
-    return parse_messages(files, rules, zone).where("accepted").select("path", "header", "body")
+    return (
+        parse_messages(files, rules, zone, options)
+        .where("accepted")
+        .select("path", "header", "body")
+    )
 
 
 def rejected_messages(files: DataFrame, rules: ParserRules, zone: str = "UTC") -> DataFrame:

@@ -180,3 +180,13 @@ def test_accepted_and_rejected_cover_all(files):
     reply = acc["a/reply.txt"]
     latency = reply["header"]["timestamp"] - reply["body"]["sent_at"]
     assert latency == dt.timedelta(minutes=5)
+
+
+def test_options(files):
+    opts = ig.IngestOptions(attachment_header="Cc", lowercase_addresses=True, line_sep="")
+    acc = by_path(ig.ingest_mail_corpus(files, RULES, options=opts))
+    reply = acc["a/reply.txt"]
+    assert reply["header"]["attachment"] == "di@example.net"
+    assert reply["body"]["text"].startswith("Agreed. -----Original Message-----")
+    lower = by_path(ig.ingest_mail_corpus(files, RULES, options=ig.IngestOptions(lowercase_addresses=True)))
+    assert lower["a/lower.txt"]["header"]["to"][1]["id"] == "pat.o'day@example.museum"
