@@ -32,6 +32,7 @@ from mailscope.sources.archive import (
     MAIL_STORE,
     PARSER_RULES,
     read_table,
+    spread,
 )
 from mailscope.sources import store as st
 
@@ -39,7 +40,7 @@ from mailscope.sources import store as st
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     """The archive's stored messages, loaded (typed instants, non-null lists)."""
     use_utc(spark)
-    return st.load_message_store(read_table(spark, folder, MAIL_STORE))
+    return st.load_message_store(spread(read_table(spark, folder, MAIL_STORE)))
 
 
 def deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,7 +256,7 @@ def approx_heavy_connections(
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, folder, MAIL_FILES)
+    return spread(read_table(spark, folder, MAIL_FILES))
 
 
 def _rules(spark: SparkSession, folder: str) -> ig.ParserRules:
