@@ -95,8 +95,14 @@ def contact_components(deliveries: DataFrame) -> DataFrame:
     Each delivery with a known sender and receiver links the two; self-mail
     adds no link but keeps the person.
     """
-    d = deliveries.where(F.col("sender").isNotNull() & F.col("receiver").isNotNull()).select(
-        "sender", "receiver"
+    checkpoint_root(deliveries.sparkSession)
+    # Distinct directed pairs, materialised once: both the people and the
+    # links come from them, so the deliveries are read a single time.
+    d = (
+        deliveries.where(F.col("sender").isNotNull() & F.col("receiver").isNotNull())
+        .select("sender", "receiver")
+        .distinct()
+        .checkpoint(eager=True)
     )
     people = d.select(F.col("sender").alias("id")).unionByName(
         d.select(F.col("receiver").alias("id"))
