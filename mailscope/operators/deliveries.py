@@ -122,13 +122,16 @@ def with_delivery_time(deliveries: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def recipient_slots() -> Column:
     """Raw length of to + cc + bcc, repeats included."""
-    return (F.size(address_list("to")) + F.size(address_list("cc")) + F.size(address_list("bcc"))).cast("int")
+    sizes = [F.size(address_list(n)) for n in ("to", "cc", "bcc")]
+    return (sizes[0] + sizes[1] + sizes[2]).cast("int")
 
 
 def is_direct_raw() -> Column:
     """Direct by raw elements: ``to`` has exactly one element, cc and bcc empty."""
     return (
-        (F.size(address_list("to")) == 1) & (F.size(address_list("cc")) == 0) & (F.size(address_list("bcc")) == 0)
+        (F.size(address_list("to")) == 1)
+        & (F.size(address_list("cc")) == 0)
+        & (F.size(address_list("bcc")) == 0)
     )
 
 

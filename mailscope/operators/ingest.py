@@ -12,7 +12,7 @@ size checked, and folded into the expressions as literals.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ class ParserRules:
 
     keywords: tuple[str, ...] = ()
     skips: tuple[str, ...] = ()
-    fields: tuple[str, ...] = field(default=())
+    fields: tuple[str, ...] = ()
 
 
 def load_parser_rules(rules: DataFrame, max_rows: int = MAX_RULES) -> ParserRules:
@@ -75,7 +75,8 @@ def load_parser_rules(rules: DataFrame, max_rows: int = MAX_RULES) -> ParserRule
         raise ValueError(f"parser rules table has more than {max_rows} rows")
 
     def names(kind: str) -> tuple[str, ...]:
-        return tuple(r["name"] for r in sorted((r for r in rows if r["kind"] == kind), key=lambda r: r["seq"]))
+        of_kind = sorted((r for r in rows if r["kind"] == kind), key=lambda r: r["seq"])
+        return tuple(r["name"] for r in of_kind)
 
     return ParserRules(keywords=names("keyword"), skips=names("skip"), fields=names("field"))
 
@@ -85,15 +86,18 @@ def current_mail_files(files: DataFrame) -> DataFrame:
 
     Keeps paths ending in ``txt`` (so ``.txt.bak`` and ``.cats`` are dropped),
     then one row per path: the greatest ``modified_at``, ties broken by the
-    largest ``raw``. Exact repeats collapse on the way. The max-aggregate is
-    combined map-side, so repeated versions are reduced before the shuffle.
+    largest ``raw``. Exact repeats collapse on the way. This is the one
+    shuffle of the raw text; a listing already partitioned by path (see
+    :func:`mailscope.sources.archive.spread`) is reduced without another.
     """
     latest = (
         files.where(F.col("path").endswith("txt"))
         .groupBy("path")
         .agg(F.max(F.struct("modified_at", "raw")).alias("v"))
     )
-    return latest.select("path", F.col("v.raw").alias("raw"), F.col("v.modified_at").alias("modified_at"))
+    return latest.select(
+        "path", F.col("v.raw").alias("raw"), F.col("v.modified_at").alias("modified_at")
+    )
 
 
 def _split(files: DataFrame, skip_names=(), keep=()) -> DataFrame:

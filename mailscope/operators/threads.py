@@ -46,7 +46,10 @@ def thread_summary(messages: DataFrame) -> DataFrame:
     )
     people = F.concat(
         F.array(F.col("header.from.id")),
-        F.transform(F.concat(address_list("to"), address_list("cc"), address_list("bcc")), lambda a: a["id"]),
+        F.transform(
+            F.concat(address_list("to"), address_list("cc"), address_list("bcc")),
+            lambda a: a["id"],
+        ),
     )
     parts = (
         keyed.select("thread_key", F.explode(people).alias("person"))

@@ -38,7 +38,9 @@ def topic_labels(categories: DataFrame) -> DataFrame:
 def message_texts(parsed: DataFrame) -> DataFrame:
     """(path, text): subject and cleaned body of parsed message files."""
     text = F.concat_ws(
-        "\n", F.coalesce(F.col("header.subject.text"), F.lit("")), F.coalesce(F.col("body.text"), F.lit(""))
+        "\n",
+        F.coalesce(F.col("header.subject.text"), F.lit("")),
+        F.coalesce(F.col("body.text"), F.lit("")),
     )
     return parsed.select("path", text.alias("text"))
 
@@ -78,7 +80,9 @@ def train_topic_model(texts: DataFrame, labels: DataFrame) -> TopicModel:
     return TopicModel(topic_pipeline().fit(train), classes)
 
 
-def predict_topics(model: TopicModel, texts: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def predict_topics(
+    model: TopicModel, texts: DataFrame, labels: DataFrame | None = None
+) -> DataFrame:
     """(path, predicted_topic, probability[, label]) for every text."""
     scored = model.pipeline.transform(texts)
     topics = F.array(*[F.lit(c) for c in model.classes])

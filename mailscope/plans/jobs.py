@@ -237,7 +237,9 @@ def approx_distinct_correspondents(spark: SparkSession, folder: str) -> DataFram
     return ap.approx_distinct_correspondents(deliveries(spark, folder))
 
 
-def approx_daily_distinct_receivers(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+def approx_daily_distinct_receivers(
+    spark: SparkSession, folder: str, zone: str = "UTC"
+) -> DataFrame:
     return ap.approx_daily_distinct_receivers(deliveries(spark, folder), zone)
 
 
@@ -356,7 +358,8 @@ def streaming_daily_volume(
     use_utc(spark)
     base = _stream_folder(spark, "daily-volume", work)
     files = sr.read_mail_file_stream(spark, folder, f"{MAIL_FILES}.parquet")
-    q = sr.start_daily_volume(files, _rules(spark, folder), f"{base}/totals", f"{base}/checkpoint", zone)
+    rules = _rules(spark, folder)
+    q = sr.start_daily_volume(files, rules, f"{base}/totals", f"{base}/checkpoint", zone)
     q.awaitTermination()
     return sr.read_daily_volume(spark, f"{base}/totals")
 
@@ -367,7 +370,8 @@ def streaming_hourly_messages(
     use_utc(spark)
     base = _stream_folder(spark, "hourly-messages", work)
     files = sr.read_mail_file_stream(spark, folder, f"{MAIL_FILES}.parquet")
-    q = sr.start_hourly_messages(files, _rules(spark, folder), f"{base}/log", f"{base}/checkpoint", zone)
+    rules = _rules(spark, folder)
+    q = sr.start_hourly_messages(files, rules, f"{base}/log", f"{base}/checkpoint", zone)
     q.awaitTermination()
     return sr.read_hourly_messages(spark, f"{base}/log")
 
