@@ -45,16 +45,9 @@ def _sorted_by_id(addresses: Column) -> Column:
     return F.array_sort(F.filter(indexed, lambda a: a["id"].isNotNull()))
 
 
-def _last_per_id(sorted_col: Column, kind: str) -> Column:
-    """One (receiver, receiver_domain, receiver_type) per distinct id of a list
-    sorted by :func:`_sorted_by_id` (a column, so it is sorted once); a
-    repeated id takes the domain of its last element. O(n log n) per list."""
-    firsts = F.filter(
-        sorted_col,
-        lambda a, i: (i == 0) | (F.get(sorted_col, i - 1)["id"] != a["id"]),
-    )
+def _tagged(addresses: Column, kind: str) -> Column:
     return F.transform(
-        firsts,
+        addresses,
         lambda a: F.named_struct(
             F.lit("receiver"),
             a["id"],
@@ -66,6 +59,25 @@ def _last_per_id(sorted_col: Column, kind: str) -> Column:
     )
 
 
+def _has_unique_ids(addresses: Column) -> Column:
+    """True when every element has an id and no id repeats (the usual case)."""
+    ids = F.transform(addresses, lambda a: a["id"])
+    return (F.size(F.array_compact(ids)) == F.size(ids)) & (
+        F.size(F.array_distinct(ids)) == F.size(ids)
+    )
+
+
+def _last_per_id(sorted_col: Column, kind: str) -> Column:
+    """One (receiver, receiver_domain, receiver_type) per distinct id of a list
+    sorted by :func:`_sorted_by_id` (a column, so it is sorted once); a
+    repeated id takes the domain of its last element. O(n log n) per list."""
+    firsts = F.filter(
+        sorted_col,
+        lambda a, i: (i == 0) | (F.get(sorted_col, i - 1)["id"] != a["id"]),
+    )
+    return _tagged(firsts, kind)
+
+
 def is_direct_distinct() -> Column:
     """Direct by distinct ids: one distinct id in ``to``, ``cc`` and ``bcc`` empty."""
     return (
@@ -84,13 +96,25 @@ def explode_recipients(messages: DataFrame) -> DataFrame:
     message before the fan-out, so a filter on it runs below the generator.
     """
     h = "header."
-    # Lists are sorted in their own projection, so each is sorted once.
+    kinds = ("to", "cc", "bcc")
+    # A list whose ids are already unique is used as it is; only lists with
+    # repeated or missing ids are sorted, in their own projection, once.
     sorted_lists = messages.select(
         "*",
-        *[_sorted_by_id(address_list(n)).alias(f"_s_{n}") for n in ("to", "cc", "bcc")],
+        *[
+            F.when(~_has_unique_ids(address_list(n)), _sorted_by_id(address_list(n))).alias(
+                f"_s_{n}"
+            )
+            for n in kinds
+        ],
     )
     recipients = F.concat(
-        *[_last_per_id(F.col(f"_s_{n}"), n) for n in ("to", "cc", "bcc")]
+        *[
+            F.when(F.col(f"_s_{n}").isNull(), _tagged(address_list(n), n)).otherwise(
+                _last_per_id(F.col(f"_s_{n}"), n)
+            )
+            for n in kinds
+        ]
     )
     per_message = sorted_lists.select(
         F.col(h + "id").alias("id"),
