@@ -69,13 +69,47 @@ def header_fields(head: Column, skip_names: Iterable[str] = ()) -> Column:
     )
 
 
-def first_per_name(fields: Column) -> Column:
-    """Keep the first field of each name (apply to a column, not an expression,
-    so the list is computed once)."""
-    return F.filter(
-        fields,
-        lambda f, i: ~F.exists(F.slice(fields, 1, i), lambda g: g["name"] == f["name"]),
+def has_repeated_names(fields: Column) -> Column:
+    names = F.transform(fields, lambda f: f["name"])
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
+def sorted_by_name(fields: Column) -> Column:
+    """Fields sorted by (name, position in the file)."""
+    return F.array_sort(
+        F.transform(
+            fields,
+            lambda f, i: F.named_struct(
+                F.lit("name"), f["name"], F.lit("pos"), i, F.lit("value"), f["value"]
+            ),
+        )
+    )
+
+
+def first_per_name(fields: Column, by_name: Column) -> Column:
+    """The first field of each name, in file order.
+
+    ``by_name`` is null when no name repeats (``fields`` is then returned as
+    it is), else :func:`sorted_by_name` of ``fields`` computed in an earlier
+    projection; the first of each run of equal names is kept and the file
+    order restored by sorting on position. O(n log n) in the number of fields.
+    """
+    firsts = F.filter(
+        by_name, lambda f, i: (i == 0) | (F.get(by_name, i - 1)["name"] != f["name"])
+    )
+    in_order = F.array_sort(
+        F.transform(
+            firsts,
+            lambda f: F.named_struct(
+                F.lit("pos"), f["pos"], F.lit("name"), f["name"], F.lit("value"), f["value"]
+            ),
+        )
+    )
+    deduped = F.transform(
+        in_order,
+        lambda f: F.named_struct(F.lit("name"), f["name"], F.lit("value"), f["value"]),
     )
+    return F.when(by_name.isNull(), fields).otherwise(deduped)
 
 
 def field_value(headers: Column, name: str) -> Column:

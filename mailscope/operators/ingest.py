@@ -22,9 +22,11 @@ from mailscope.functions.headers import (
     body_section,
     field_value,
     first_per_name,
+    has_repeated_names,
     header_fields,
     header_section,
     section_parts,
+    sorted_by_name,
 )
 from mailscope.functions.subjects import classify_subject
 from mailscope.functions.text import empty_to_null, regex_quote, trim_blanks, unix_newlines
@@ -101,8 +103,9 @@ def current_mail_files(files: DataFrame) -> DataFrame:
 
 
 def _split(files: DataFrame, skip_names=(), keep=()) -> DataFrame:
-    # Three projections, so that each expensive intermediate (the split of
-    # the whole text, the raw field list) is computed once per message.
+    # Separate projections, so that each expensive intermediate (the split
+    # of the whole text, the raw field list, its sorted copy) is computed
+    # once per message.
     parts = files.select(
         "path", "modified_at", *keep, section_parts(unix_newlines(F.col("raw"))).alias("_parts")
     )
@@ -113,11 +116,15 @@ def _split(files: DataFrame, skip_names=(), keep=()) -> DataFrame:
         header_fields(header_section(F.col("_parts")), skip_names).alias("_fields"),
         body_section(F.col("_parts")).alias("body_raw"),
     )
-    return sections.select(
+    fields = F.col("_fields")
+    sorted_fields = sections.select(
+        "*", F.when(has_repeated_names(fields), sorted_by_name(fields)).alias("_by_name")
+    )
+    return sorted_fields.select(
         "path",
         "modified_at",
         *keep,
-        first_per_name(F.col("_fields")).alias("headers"),
+        first_per_name(fields, F.col("_by_name")).alias("headers"),
         "body_raw",
     )
 
