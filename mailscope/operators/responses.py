@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailscope.functions.subjects import subject_words
-from mailscope.functions.timestamps import millis_between
+from mailscope.functions.timestamps import local_time, millis_between
 from mailscope.operators.deliveries import address_list
 from mailscope.operators.people import all_recipient_ids
 from mailscope.session import checkpoint_root
@@ -214,3 +214,19 @@ def response_rate_by_sender(messages: DataFrame, matches: DataFrame) -> DataFram
             ),
         )
     )
+
+
+def unanswered_originals(messages: DataFrame, matches: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Per sender and calendar month (of the original, in ``zone``): originals
+    that could be answered (subject words and another recipient) and got no
+    matched response."""
+    flat = matching_messages(messages)
+    originals = flat.where((F.size("words") > 0) & (F.size("rcpts") > 0)).select(
+        "id", "sender", F.trunc(F.to_date(local_time(F.col("ts"), zone)), "month").alias("month")
+    )
+    answered = matches.select(F.col("original_id").alias("id"))
+    return (
+        originals.join(answered, "id", "left_anti")
+        .groupBy("sender", "month")
+        .agg(F.count(F.lit(1)).alias("unanswered"))
+    )

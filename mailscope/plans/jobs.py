@@ -412,3 +412,8 @@ def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
 def response_rate_by_sender(spark: SparkSession, folder: str) -> DataFrame:
     m = messages(spark, folder)
     return rs.response_rate_by_sender(m, rs.matched_responses_all(m))
+
+
+def unanswered_originals(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    m = messages(spark, folder)
+    return rs.unanswered_originals(m, rs.matched_responses_all(m), zone)
