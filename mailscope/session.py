@@ -9,8 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings the library is tuned for. AQE coalesces small shuffle partitions and
 # splits skewed ones at run time; the session zone is UTC so that instants
-# collected to Python read as UTC wall-clock times.
+# collected to Python read as UTC wall-clock times; streaming state lives in
+# RocksDB, on local disk, so per-file state need not fit in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
