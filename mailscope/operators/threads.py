@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from mailscope.functions.subjects import thread_key
 from mailscope.operators.deliveries import address_list
 from mailscope.operators.graph import connected_components
+from mailscope.operators.people import all_recipient_ids
 from mailscope.operators.responses import matched_responses_all
+from mailscope.sources.store import dedupe_messages
 
 
 def _keyed(messages: DataFrame) -> DataFrame:
@@ -82,3 +84,42 @@ def thread_reconstruction(messages: DataFrame) -> DataFrame:
     return connected_components(ids, links).select(
         "id", F.col("component").alias("thread_id"), F.col("component_size").alias("thread_size")
     )
+
+
+def thread_participants(messages: DataFrame, threads: DataFrame) -> DataFrame:
+    """Per reconstructed thread of two or more messages and per person: how
+    many of the thread's messages the person sent and received.
+
+    ``threads`` is the output of :func:`thread_reconstruction`. Messages are
+    taken one per Message-ID (as in the reconstruction); a person is counted
+    once per message as a receiver, whichever lists name them.
+    """
+    m = dedupe_messages(messages.select("path", "header")).select(
+        F.col("header.id").alias("id"),
+        F.col("header.from.id").alias("sender"),
+        all_recipient_ids().alias("rcpts"),
+    )
+    joined = m.join(threads.where(F.col("thread_size") >= 2), "id")
+    roles = joined.select(
+        "thread_id",
+        F.explode(
+            F.concat(
+                F.array(F.struct(F.col("sender").alias("person"), F.lit(1).alias("sent"),
+                                 F.lit(0).alias("received"))),
+                F.transform(
+                    "rcpts",
+                    lambda p: F.named_struct(
+                        F.lit("person"), p, F.lit("sent"), F.lit(0), F.lit("received"), F.lit(1)
+                    ),
+                ),
+            )
+        ).alias("r"),
+    ).select("thread_id", "r.*")
+    return (
+        roles.where(F.col("person").isNotNull())
+        .groupBy("thread_id", "person")
+        .agg(
+            F.sum("sent").cast("bigint").alias("sent"),
+            F.sum("received").cast("bigint").alias("received"),
+        )
+    )

@@ -417,3 +417,8 @@ def response_rate_by_sender(spark: SparkSession, folder: str) -> DataFrame:
 def unanswered_originals(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     m = messages(spark, folder)
     return rs.unanswered_originals(m, rs.matched_responses_all(m), zone)
+
+
+def thread_participants(spark: SparkSession, folder: str) -> DataFrame:
+    m = messages(spark, folder)
+    return th.thread_participants(m, th.thread_reconstruction(m))
