@@ -1,6 +1,5 @@
-"""The numbered reports on small tables built for the test, including the
-volume table of the original tool's own test suite (re-created with made-up
-names) and edge cases it never covered."""
+"""The numbered reports on small tables built for the test: a volume table of
+twenty messages (made-up names) with known totals, and edge cases."""
 
 from __future__ import annotations
 
