@@ -43,8 +43,8 @@ class IngestOptions:
     ``X-FileName``, which in exported archives names the mailbox file).
     ``lowercase_addresses``: fold addresses to lower case (kept as written by
     default, so the same person may appear under differently cased ids).
-    ``line_sep``: separator between kept body lines (``""`` fuses them, as
-    the original line-joining parser did).
+    ``line_sep``: separator between kept body lines (``""`` runs them
+    together into one line).
     """
 
     attachment_header: str = "x-filename"
