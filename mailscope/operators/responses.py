@@ -13,10 +13,10 @@ pairs up originals with responses wholesale:
    word), and the containment test runs on that small candidate set. The
    join runs once per distinct subject of a pair, not once per message.
 3. The earliest qualifying response after each original is an as-of lookup,
-   done with running window frames: first within one-day buckets of a key,
+   done with running window frames: first within one-hour buckets of a key,
    then, for originals still unanswered, over the per-bucket earliest
-   responses of later buckets. Window partitions are therefore bounded by a
-   day of one key's mail or by the number of days in the archive, never by
+   responses of later buckets. Window partitions are therefore bounded by an
+   hour of one key's mail or by the number of hours in the archive, never by
    the size of a busy pair.
 """
 
@@ -32,7 +32,7 @@ from mailscope.operators.people import all_recipient_ids
 from mailscope.session import checkpoint_root
 from mailscope.sources.store import dedupe_messages
 
-DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
 KEY = ["o_sender", "o_rcpt", "o_words"]
 
 
@@ -74,7 +74,7 @@ def _earliest_after(rows: DataFrame, partition: list[str], order: Column) -> Col
     return F.last("event", ignorenulls=True).over(w)
 
 
-def matched_responses_all(messages: DataFrame, bucket_micros: int = DAY_MICROS) -> DataFrame:
+def matched_responses_all(messages: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
     """Every original message with its earliest response and the response time.
 
     Ties between equally early responses go to the smallest response id.

@@ -7,6 +7,8 @@ import itertools
 import random
 import re
 
+import pytest
+
 from mailscope.operators.responses import matched_responses_all
 
 from .builders import at, message, messages_df
@@ -44,7 +46,8 @@ def brute(rows):
     }
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("bucket_micros", [60_000_000, 3_600_000_000, 86_400_000_000])
+def test_matches_brute_force(spark, bucket_micros):
     rng = random.Random(11)
     rows, specs = [], []
     for i in range(400):
@@ -62,6 +65,6 @@ def test_matches_brute_force(spark):
     specs.sort(key=lambda r: (r["ts"], r["path"]))
     got = {
         r["original_id"]: (r["response_id"], r["responder"], r["response_time_in_millis"])
-        for r in matched_responses_all(messages_df(spark, rows)).collect()
+        for r in matched_responses_all(messages_df(spark, rows), bucket_micros).collect()
     }
     assert got == brute(specs)
