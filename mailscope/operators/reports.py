@@ -2,6 +2,8 @@
 
 Reports over messages take the loaded message table; reports over deliveries
 take the output of :func:`~mailscope.operators.deliveries.explode_recipients`.
+Sender-side delivery counts (reports 7 to 10) are summed on the messages
+themselves, since every delivery of a message shares its sender and time.
 Each returns a lazy DataFrame; aggregations run as partial (map-side) plus
 final aggregates, so a hot sender or receiver is collapsed before the shuffle.
 Rankings break ties by the other output columns, ascending, nulls last.
@@ -14,7 +16,10 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.timestamps import local_date, local_hour
 from mailscope.operators.deliveries import (
+    address_list,
     classify_messages,
+    distinct_ids,
+    is_direct_distinct,
     is_direct_raw,
     recipient_slots,
     reply_latencies,
@@ -119,24 +124,48 @@ def traffic_by(
     return timed.groupBy(role, grain).agg(F.count(F.lit(1)).alias("n"))
 
 
-def daily_direct_sent(deliveries: DataFrame, zone: str = "UTC") -> DataFrame:
+def sent_traffic(messages: DataFrame, direct: bool, grain: str, zone: str = "UTC") -> DataFrame:
+    """Deliveries per sender and time bucket, counted on the messages.
+
+    A message makes one delivery per distinct id in each of its lists, and
+    all of a message's deliveries share its sender, time and direct flag, so
+    summing those counts per message gives exactly what counting delivery
+    rows gives -- without fanning the messages out. Groups whose messages
+    make no delivery are not reported.
+    """
+    if grain not in ("date", "hour"):
+        raise ValueError(f"unknown grain: {grain}")
+    n = sum((F.size(distinct_ids(address_list(k))) for k in ("to", "cc", "bcc")), F.lit(0))
+    flag = is_direct_distinct()
+    ts = F.col("header.timestamp")
+    bucket = local_date(ts, zone) if grain == "date" else local_hour(ts, zone)
+    return (
+        messages.where(flag if direct else ~flag)
+        .select(F.col("header.from.id").alias("sender"), bucket.alias(grain), n.alias("d"))
+        .groupBy("sender", grain)
+        .agg(F.sum("d").cast("bigint").alias("n"))
+        .where(F.col("n") > 0)
+    )
+
+
+def daily_direct_sent(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Direct deliveries per sender and day (report 7)."""
-    return traffic_by(deliveries, "sender", True, "date", zone)
+    return sent_traffic(messages, True, "date", zone)
 
 
-def daily_indirect_sent(deliveries: DataFrame, zone: str = "UTC") -> DataFrame:
+def daily_indirect_sent(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Indirect deliveries per sender and day (report 8)."""
-    return traffic_by(deliveries, "sender", False, "date", zone)
+    return sent_traffic(messages, False, "date", zone)
 
 
-def hourly_direct_sent(deliveries: DataFrame, zone: str = "UTC") -> DataFrame:
+def hourly_direct_sent(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Direct deliveries per sender and hour of day (report 9)."""
-    return traffic_by(deliveries, "sender", True, "hour", zone)
+    return sent_traffic(messages, True, "hour", zone)
 
 
-def hourly_indirect_sent(deliveries: DataFrame, zone: str = "UTC") -> DataFrame:
+def hourly_indirect_sent(messages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Indirect deliveries per sender and hour of day (report 10)."""
-    return traffic_by(deliveries, "sender", False, "hour", zone)
+    return sent_traffic(messages, False, "hour", zone)
 
 
 def daily_direct_received(deliveries: DataFrame, zone: str = "UTC") -> DataFrame:

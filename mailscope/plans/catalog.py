@@ -28,10 +28,10 @@ REPORTS: list[Report] = [
     Report(4, "fastest_responses", "messages", rp.fastest_responses, False),
     Report(5, "daily_volume", "messages", rp.daily_volume, True),
     Report(6, "hourly_volume", "messages", rp.hourly_volume, True),
-    Report(7, "daily_direct_sent", "deliveries", rp.daily_direct_sent, True),
-    Report(8, "daily_indirect_sent", "deliveries", rp.daily_indirect_sent, True),
-    Report(9, "hourly_direct_sent", "deliveries", rp.hourly_direct_sent, True),
-    Report(10, "hourly_indirect_sent", "deliveries", rp.hourly_indirect_sent, True),
+    Report(7, "daily_direct_sent", "messages", rp.daily_direct_sent, True),
+    Report(8, "daily_indirect_sent", "messages", rp.daily_indirect_sent, True),
+    Report(9, "hourly_direct_sent", "messages", rp.hourly_direct_sent, True),
+    Report(10, "hourly_indirect_sent", "messages", rp.hourly_indirect_sent, True),
     Report(11, "daily_direct_received", "deliveries", rp.daily_direct_received, True),
     Report(12, "daily_indirect_received", "deliveries", rp.daily_indirect_received, True),
     Report(13, "hourly_direct_received", "deliveries", rp.hourly_direct_received, True),

@@ -91,19 +91,19 @@ def hourly_volume(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFr
 
 
 def daily_direct_sent(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    return rp.daily_direct_sent(deliveries(spark, folder), zone)
+    return rp.daily_direct_sent(messages(spark, folder), zone)
 
 
 def daily_indirect_sent(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    return rp.daily_indirect_sent(deliveries(spark, folder), zone)
+    return rp.daily_indirect_sent(messages(spark, folder), zone)
 
 
 def hourly_direct_sent(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    return rp.hourly_direct_sent(deliveries(spark, folder), zone)
+    return rp.hourly_direct_sent(messages(spark, folder), zone)
 
 
 def hourly_indirect_sent(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    return rp.hourly_indirect_sent(deliveries(spark, folder), zone)
+    return rp.hourly_indirect_sent(messages(spark, folder), zone)
 
 
 def daily_direct_received(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from mailscope.operators import reports as rp
@@ -64,9 +66,18 @@ def test_invariants(spark):
     hourly = rp.hourly_volume(m).agg({"receive_count": "sum"}).first()[0]
     assert daily == hourly == slots
     total = rp.bcc_counts(d).first()["total_count"]
-    for direct, indirect in ((rp.daily_direct_sent, rp.daily_indirect_sent),
-                             (rp.hourly_direct_sent, rp.hourly_indirect_sent),
-                             (rp.daily_direct_received, rp.daily_indirect_received),
-                             (rp.hourly_direct_received, rp.hourly_indirect_received)):
-        n = direct(d).agg({"n": "sum"}).first()[0] + indirect(d).agg({"n": "sum"}).first()[0]
+    for source, direct, indirect in (
+        (m, rp.daily_direct_sent, rp.daily_indirect_sent),
+        (m, rp.hourly_direct_sent, rp.hourly_indirect_sent),
+        (d, rp.daily_direct_received, rp.daily_indirect_received),
+        (d, rp.hourly_direct_received, rp.hourly_indirect_received),
+    ):
+        n = (direct(source).agg({"n": "sum"}).first()[0]
+             + indirect(source).agg({"n": "sum"}).first()[0])
         assert n == total
+    # Counting on messages gives what counting delivery rows gives.
+    for report, role, direct, grain in ((rp.daily_direct_sent, "sender", True, "date"),
+                                        (rp.hourly_indirect_sent, "sender", False, "hour")):
+        on_messages = Counter(tuple(r) for r in report(m).collect())
+        on_rows = Counter(tuple(r) for r in rp.traffic_by(d, role, direct, grain).collect())
+        assert on_messages == on_rows

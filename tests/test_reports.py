@@ -63,13 +63,14 @@ def test_volume_table(volume):
     assert rp.daily_received_per_person(d).count() == 8
     assert rows(rp.daily_volume(volume).orderBy("date")) == [
         (dt.date(1999, 10, 18), 24), (dt.date(1999, 11, 18), 42), (dt.date(2001, 3, 20), 9)]
-    assert Counter(rows(rp.daily_direct_sent(d).select("sender", "n"))) == Counter([(A, 7), (C, 2)])
-    assert sorted(r[2] for r in rows(rp.daily_indirect_sent(d))) == [24, 42]
+    assert Counter(rows(rp.daily_direct_sent(volume).select("sender", "n"))) == Counter(
+        [(A, 7), (C, 2)])
+    assert sorted(r[2] for r in rows(rp.daily_indirect_sent(volume))) == [24, 42]
     hourly = Counter()
-    for s, _, n in rows(rp.hourly_direct_sent(d)):
+    for s, _, n in rows(rp.hourly_direct_sent(volume)):
         hourly[s] += n
     assert hourly == Counter({A: 7, C: 2})
-    assert sum(r[2] for r in rows(rp.hourly_indirect_sent(d))) == 66
+    assert sum(r[2] for r in rows(rp.hourly_indirect_sent(volume))) == 66
     assert Counter(rows(rp.daily_direct_received(d).select("receiver", "n"))) == Counter(
         [(A, 2), (B, 7)])
     assert len(rows(rp.daily_indirect_received(d))) == 12
