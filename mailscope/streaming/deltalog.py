@@ -1,0 +1,104 @@
+"""An append-only log of signed deltas, written batch by batch, with snapshots.
+
+Each micro-batch is written to ``<path>/batches/batch=<id>``; a replayed batch
+rewrites its own folder from the same inputs, so the log holds every batch
+exactly once. :meth:`DeltaLog.snapshot` folds everything logged so far into
+``<path>/snapshots/upto=<id>``; readers start from the latest snapshot and add
+only the batches after it (partition pruning skips the older ones), so reads
+stay proportional to the result plus recent activity.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+class DeltaLog:
+    """Deltas with grouping columns ``keys`` and summed columns ``weights``;
+    ``schema`` is the DDL of those columns, in order."""
+
+    def __init__(self, path: str, keys: Sequence[str], weights: Sequence[str], schema: str):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.weights = list(weights)
+        self.schema = schema
+
+    @property
+    def batches_path(self) -> str:
+        return f"{self.path}/batches"
+
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """foreachBatch sink: store one micro-batch of deltas."""
+        cols = [*self.keys, *self.weights]
+        batch.select(*cols).write.mode("overwrite").parquet(
+            f"{self.batches_path}/batch={batch_id}"
+        )
+
+    def _empty(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame([], self.schema)
+
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[int, DataFrame]:
+        if not _exists(spark, self.snapshots_path):
+            return -1, self._empty(spark)
+        snaps = spark.read.parquet(self.snapshots_path)
+        upto = snaps.agg(F.max("upto")).first()[0]
+        rows = snaps.where((F.col("upto") == upto) & ~F.col("_marker")).select(
+            *self.keys, *self.weights
+        )
+        return upto, rows
+
+    def _batches_after(self, spark: SparkSession, after: int, upto: int | None = None):
+        if not _exists(spark, self.batches_path):
+            return self._empty(spark)
+        logged = spark.read.parquet(self.batches_path).where(F.col("batch") > after)
+        if upto is not None:
+            logged = logged.where(F.col("batch") <= upto)
+        return logged.select(*self.keys, *self.weights)
+
+    def net(self, spark: SparkSession) -> DataFrame:
+        """Net weight per key over everything logged, zero rows dropped."""
+        upto, snap = self._latest_snapshot(spark)
+        rows = snap.unionByName(self._batches_after(spark, upto))
+        summed = rows.groupBy(*self.keys).agg(*[F.sum(w).alias(w) for w in self.weights])
+        nonzero = F.lit(False)
+        for w in self.weights:
+            nonzero = nonzero | (F.col(w) != 0)
+        return summed.where(nonzero)
+
+    def snapshot(self, spark: SparkSession) -> int:
+        """Fold all logged batches into a new snapshot; returns the last batch
+        id it covers (-1 when nothing is logged)."""
+        if not _exists(spark, self.batches_path):
+            return -1
+        upto = spark.read.parquet(self.batches_path).agg(F.max("batch")).first()[0]
+        if upto is None:
+            return -1
+        prev_upto, prev = self._latest_snapshot(spark)
+        if upto <= prev_upto:
+            return prev_upto
+        rows = prev.unionByName(self._batches_after(spark, prev_upto, upto))
+        summed = rows.groupBy(*self.keys).agg(*[F.sum(w).alias(w) for w in self.weights])
+        nonzero = F.lit(False)
+        for w in self.weights:
+            nonzero = nonzero | (F.col(w) != 0)
+        folded = summed.where(nonzero).withColumn("_marker", F.lit(False))
+        # A marker row keeps even an empty snapshot visible to readers.
+        marker = self._empty(spark).unionByName(
+            spark.createDataFrame([(True,)], "_marker boolean"), allowMissingColumns=True
+        )
+        folded.unionByName(marker).write.mode("overwrite").parquet(
+            f"{self.snapshots_path}/upto={upto}"
+        )
+        return upto
