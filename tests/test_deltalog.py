@@ -1,0 +1,30 @@
+"""The batch-by-batch delta log: empty logs, replays, snapshots that fold to
+nothing, and batches after a snapshot."""
+
+from __future__ import annotations
+
+import tempfile
+
+from mailscope.streaming.deltalog import DeltaLog
+
+
+def test_log_lifecycle(spark):
+    log = DeltaLog(tempfile.mkdtemp(prefix="log-") + "/log", ["k"], ["n"], "k string, n long")
+    assert log.net(spark).count() == 0
+    assert log.snapshot(spark) == -1
+
+    def batch(rows):
+        return spark.createDataFrame(rows, "k string, n long")
+
+    log.write_batch(batch([("a", 1), ("b", 2)]), 0)
+    log.write_batch(batch([("a", 1), ("b", 2)]), 0)  # a replay rewrites the same batch
+    log.write_batch(batch([("a", -1), ("b", -2)]), 1)
+    assert log.net(spark).count() == 0
+    assert log.snapshot(spark) == 1  # folds to nothing, still recorded
+    assert log.net(spark).count() == 0
+    log.write_batch(batch([("c", 5), ("a", 3)]), 2)
+    log.write_batch(batch([("c", -1)]), 3)
+    assert sorted(tuple(r) for r in log.net(spark).collect()) == [("a", 3), ("c", 4)]
+    assert log.snapshot(spark) == 3
+    log.write_batch(batch([("a", -3)]), 4)
+    assert sorted(tuple(r) for r in log.net(spark).collect()) == [("c", 4)]
