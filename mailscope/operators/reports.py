@@ -2,8 +2,9 @@
 
 Reports over messages take the loaded message table; reports over deliveries
 take the output of :func:`~mailscope.operators.deliveries.explode_recipients`.
-Sender-side delivery counts (reports 7 to 10) are summed on the messages
-themselves, since every delivery of a message shares its sender and time.
+Sender-side delivery counts (reports 7 to 10) and delivered charsets (report
+17) are computed on the messages themselves, since every delivery of a
+message shares its sender, time and charset.
 Each returns a lazy DataFrame; aggregations run as partial (map-side) plus
 final aggregates, so a hot sender or receiver is collapsed before the shuffle.
 Rankings break ties by the other output columns, ascending, nulls last.
@@ -210,14 +211,17 @@ def domain_counts(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def top_charsets(deliveries: DataFrame, k: int = 10) -> DataFrame:
+def top_charsets(messages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` charsets of the most delivered messages (report 17).
 
-    Counts distinct (id, charset) pairs among deliveries, so messages without
-    recipients are not counted.
+    Counts distinct (id, charset) pairs of messages that have at least one
+    delivery, i.e. name at least one recipient id; messages without
+    recipients are not counted. Counted on the messages, without fanning out.
     """
+    n = sum((F.size(distinct_ids(address_list(k_))) for k_ in ("to", "cc", "bcc")), F.lit(0))
     return (
-        deliveries.select("id", "charset")
+        messages.where(n > 0)
+        .select(F.col("header.id").alias("id"), F.col("header.charset").alias("charset"))
         .distinct()
         .groupBy("charset")
         .agg(F.count(F.lit(1)).alias("n"))

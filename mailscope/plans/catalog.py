@@ -38,7 +38,7 @@ REPORTS: list[Report] = [
     Report(14, "hourly_indirect_received", "deliveries", rp.hourly_indirect_received, True),
     Report(15, "bcc_counts", "deliveries", rp.bcc_counts, False),
     Report(16, "domain_counts", "deliveries", rp.domain_counts, False),
-    Report(17, "top_charsets", "deliveries", rp.top_charsets, False),
+    Report(17, "top_charsets", "messages", rp.top_charsets, False),
     Report(18, "attachment_counts", "messages", rp.attachment_counts, False),
     Report(19, "top_threads", "messages", rp.top_threads, False),
     Report(20, "top_connections", "deliveries", rp.top_connections, False),

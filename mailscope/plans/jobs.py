@@ -131,7 +131,7 @@ def domain_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_charsets(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return rp.top_charsets(deliveries(spark, folder), k)
+    return rp.top_charsets(messages(spark, folder), k)
 
 
 def attachment_counts(spark: SparkSession, folder: str) -> DataFrame:
