@@ -116,6 +116,8 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = HOUR_MICROS)
         )
         .where(F.size(F.array_except(F.col("o_words"), F.col("r_words"))) == 0)
         .select(*KEY, F.col("r_ts").alias("ts"), F.struct("r_ts", "r_id").alias("event"))
+        # Both lookups below read the candidates; compute the join once.
+        .checkpoint(eager=True)
     )
 
     def bucket(ts: Column) -> Column:
