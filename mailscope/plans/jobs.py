@@ -52,14 +52,17 @@ def deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_recipients(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries: one row per message, recipient type and distinct address."""
     return deliveries(spark, folder)
 
 
 def classify_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per message: sender, direct flag by raw lists, recipient slots."""
     return dv.classify_messages(messages(spark, folder))
 
 
 def reply_latencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies with a quoted send time, and how long each took."""
     return dv.reply_latencies(messages(spark, folder))
 
 
@@ -67,82 +70,102 @@ def reply_latencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_received_per_person(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Distinct messages each person received, per day."""
     return rp.daily_received_per_person(deliveries(spark, folder), zone)
 
 
 def top_direct_receivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Everyone ranked by direct messages received."""
     return rp.top_direct_receivers(messages(spark, folder))
 
 
 def top_broadcast_senders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sender ranked by recipient slots of non-direct mail."""
     return rp.top_broadcast_senders(messages(spark, folder))
 
 
 def fastest_responses(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k fastest non-negative reply latencies."""
     return rp.fastest_responses(messages(spark, folder), k)
 
 
 def daily_volume(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Recipient slots per calendar day."""
     return rp.daily_volume(messages(spark, folder), zone)
 
 
 def hourly_volume(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Recipient slots per hour of day."""
     return rp.hourly_volume(messages(spark, folder), zone)
 
 
 def daily_direct_sent(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Direct deliveries per sender and day."""
     return rp.daily_direct_sent(messages(spark, folder), zone)
 
 
 def daily_indirect_sent(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Indirect deliveries per sender and day."""
     return rp.daily_indirect_sent(messages(spark, folder), zone)
 
 
 def hourly_direct_sent(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Direct deliveries per sender and hour of day."""
     return rp.hourly_direct_sent(messages(spark, folder), zone)
 
 
 def hourly_indirect_sent(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Indirect deliveries per sender and hour of day."""
     return rp.hourly_indirect_sent(messages(spark, folder), zone)
 
 
 def daily_direct_received(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Direct deliveries per receiver and day."""
     return rp.daily_direct_received(deliveries(spark, folder), zone)
 
 
 def daily_indirect_received(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Indirect deliveries per receiver and day."""
     return rp.daily_indirect_received(deliveries(spark, folder), zone)
 
 
 def hourly_direct_received(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Direct deliveries per receiver and hour of day."""
     return rp.hourly_direct_received(deliveries(spark, folder), zone)
 
 
 def hourly_indirect_received(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Indirect deliveries per receiver and hour of day."""
     return rp.hourly_indirect_received(deliveries(spark, folder), zone)
 
 
 def bcc_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bcc deliveries against all deliveries, one row."""
     return rp.bcc_counts(deliveries(spark, folder))
 
 
 def domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries within and leaving the sender's domain, one row."""
     return rp.domain_counts(deliveries(spark, folder))
 
 
 def top_charsets(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k charsets of the most delivered messages."""
     return rp.top_charsets(messages(spark, folder), k)
 
 
 def attachment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages naming an attachment against all messages, one row."""
     return rp.attachment_counts(messages(spark, folder))
 
 
 def top_threads(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k subject lines with the most replies."""
     return rp.top_threads(messages(spark, folder), k)
 
 
 def top_connections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k directed pairs with the most distinct messages."""
     return rp.top_connections(deliveries(spark, folder), k)
 
 
@@ -150,27 +173,33 @@ def top_connections(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 
 def traffic_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Bcc, cross-domain and attachment traffic as percentages."""
     m = messages(spark, folder)
     return sh.traffic_shares(m, dv.explode_recipients(m))
 
 
 def cross_domain_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries leaving the sender's domain, per domain pair."""
     return sh.cross_domain_flows(deliveries(spark, folder))
 
 
 def bcc_share_by_sender(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender: bcc deliveries, all deliveries and the share."""
     return sh.bcc_share_by_sender(deliveries(spark, folder))
 
 
 def cross_domain_share_by_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender domain: deliveries kept and leaving, share leaving."""
     return sh.cross_domain_share_by_domain(deliveries(spark, folder))
 
 
 def attachment_share_by_month(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Per month: messages naming an attachment and all messages."""
     return sh.attachment_share_by_month(messages(spark, folder), zone)
 
 
 def weekday_hour_volume(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Messages and recipient slots per weekday and hour."""
     return sh.weekday_hour_volume(messages(spark, folder), zone)
 
 
@@ -178,43 +207,53 @@ def weekday_hour_volume(spark: SparkSession, folder: str, zone: str = "UTC") ->
 
 
 def direct_and_broadcast_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Who received the most direct and sent the most broadcast mail."""
     return pe.direct_and_broadcast_leaders(messages(spark, folder))
 
 
 def reciprocal_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs who mailed each other, with counts each way."""
     return pe.reciprocal_connections(deliveries(spark, folder))
 
 
 def person_activity(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """A profile of every address seen as sender or receiver."""
     m = messages(spark, folder)
     return pe.person_activity(m, dv.explode_recipients(m), zone)
 
 
 def thread_exchanges(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k threads with the most distinct messages."""
     return th.thread_exchanges(messages(spark, folder), k)
 
 
 def thread_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every thread: messages, replies, forwards, participants, time span."""
     return th.thread_summary(messages(spark, folder))
 
 
 def thread_reconstruction(spark: SparkSession, folder: str) -> DataFrame:
+    """A thread id for every message, from response links."""
     return th.thread_reconstruction(messages(spark, folder))
 
 
 def contact_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of people connected by any chain of mail."""
     return gr.contact_components(deliveries(spark, folder))
 
 
 def matched_responses_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every original with its earliest matched response."""
     return rs.matched_responses_all(messages(spark, folder))
 
 
 def matched_responses(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """The k fastest matched responses."""
     return rs.matched_responses(messages(spark, folder), k)
 
 
 def responder_latency_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per responder: responses sent and how fast."""
     return rs.responder_latency_summary(rs.matched_responses_all(messages(spark, folder)))
 
 
@@ -222,10 +261,12 @@ def responder_latency_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_message_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Message-IDs stored more than once, and how their times differ."""
     return qa.duplicate_message_ids(messages(spark, folder))
 
 
 def store_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of stored messages breaking the store's expectations."""
     use_utc(spark)
     return qa.store_validation(read_table(spark, folder, MAIL_STORE))
 
@@ -234,22 +275,26 @@ def store_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_correspondents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender, an estimate of distinct receivers."""
     return ap.approx_distinct_correspondents(deliveries(spark, folder))
 
 
 def approx_daily_distinct_receivers(
     spark: SparkSession, folder: str, zone: str = "UTC"
 ) -> DataFrame:
+    """Per day, an estimate of distinct receivers."""
     return ap.approx_daily_distinct_receivers(deliveries(spark, folder), zone)
 
 
 def approx_response_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile reply latencies."""
     return ap.approx_response_time_quantiles(messages(spark, folder))
 
 
 def approx_heavy_connections(
     spark: SparkSession, folder: str, share: float = 0.001, error: float = 0.0002
 ) -> DataFrame:
+    """Directed pairs carrying at least a share of all deliveries."""
     return ap.approx_heavy_connections(deliveries(spark, folder), share, error)
 
 
@@ -270,49 +315,60 @@ def _current_split(spark: SparkSession, folder: str, skips=()) -> DataFrame:
 
 
 def current_mail_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The current version of each message file."""
     return ig.current_mail_files(_files(spark, folder))
 
 
 def split_headers_body(spark: SparkSession, folder: str) -> DataFrame:
+    """Header fields and raw body of each message file."""
     return _current_split(spark, folder, _rules(spark, folder).skips)
 
 
 def extract_message_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Message-ID, media type, charset and attachment per file."""
     return ig.extract_message_metadata(_current_split(spark, folder))
 
 
 def normalize_message_times(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """The Date header of each file as a UTC instant."""
     return ig.normalize_message_times(_current_split(spark, folder), zone)
 
 
 def extract_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Sender and recipient lists of each file."""
     return ig.extract_participants(_current_split(spark, folder))
 
 
 def classify_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    """Reply/forward flags and stripped subject of each file."""
     return ig.classify_subjects(_current_split(spark, folder))
 
 
 def extract_body_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's body without leading blank and header-like lines."""
     rules = _rules(spark, folder)
     return ig.extract_body_text(_current_split(spark, folder, rules.skips), rules)
 
 
 def extract_quoted_originals(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Sender, time, recipients and subject of quoted originals."""
     return ig.extract_quoted_originals(_current_split(spark, folder), zone)
 
 
 def ingest_mail_corpus(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Accepted messages of the current message files."""
     return ig.ingest_mail_corpus(_files(spark, folder), _rules(spark, folder), zone)
 
 
 def rejected_messages(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Message files the ingestion rejects, with reasons."""
     return ig.rejected_messages(_files(spark, folder), _rules(spark, folder), zone)
 
 
 def late_arrivals(
     spark: SparkSession, folder: str, zone: str = "UTC", threshold_seconds: int = 86400
 ) -> DataFrame:
+    """Files written long after their own Date."""
     return ig.late_arrivals(_files(spark, folder), zone, threshold_seconds)
 
 
@@ -355,6 +411,7 @@ def _stream_folder(spark: SparkSession, name: str, work: str | None) -> str:
 def streaming_daily_volume(
     spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
 ) -> DataFrame:
+    """Day totals kept current by a stream over the file listing."""
     use_utc(spark)
     base = _stream_folder(spark, "daily-volume", work)
     files = sr.read_mail_file_stream(spark, folder, f"{MAIL_FILES}.parquet")
@@ -367,6 +424,7 @@ def streaming_daily_volume(
 def streaming_hourly_messages(
     spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
 ) -> DataFrame:
+    """Hourly message windows kept current by a stream over the file listing."""
     use_utc(spark)
     base = _stream_folder(spark, "hourly-messages", work)
     files = sr.read_mail_file_stream(spark, folder, f"{MAIL_FILES}.parquet")
@@ -379,6 +437,7 @@ def streaming_hourly_messages(
 def streaming_daily_received(
     spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
 ) -> DataFrame:
+    """Per-person daily receipts kept current by a stream over the store."""
     use_utc(spark)
     base = _stream_folder(spark, "daily-received", work)
     store = sr.read_store_stream(spark, folder, f"{MAIL_STORE}.parquet")
@@ -391,6 +450,7 @@ def streaming_daily_received(
 
 
 def message_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """A predicted topic for every message file."""
     use_utc(spark)
     rules = _rules(spark, folder)
     parsed = ig.parse_messages(_files(spark, folder), rules)
@@ -402,23 +462,28 @@ def message_topic_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_message_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored messages with parsed instants."""
     return messages(spark, folder)
 
 
 def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One stored message per Message-ID."""
     return st.dedupe_messages(messages(spark, folder))
 
 
 def response_rate_by_sender(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sender: originals sent, answered, and the share."""
     m = messages(spark, folder)
     return rs.response_rate_by_sender(m, rs.matched_responses_all(m))
 
 
 def unanswered_originals(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Per sender and month: originals without a matched response."""
     m = messages(spark, folder)
     return rs.unanswered_originals(m, rs.matched_responses_all(m), zone)
 
 
 def thread_participants(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reconstructed thread and person: messages sent and received."""
     m = messages(spark, folder)
     return th.thread_participants(m, th.thread_reconstruction(m))
