@@ -20,24 +20,43 @@ from pyspark.sql import functions as F
 from mailscope.session import checkpoint_root
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+# A key is hot when it holds more than this share of all rows. There are fewer
+# than twice as many hot keys as the share's inverse, which bounds the broadcast.
+HOT_SHARE = 1 / 1024
+
+
+def join_by_key(rows: DataFrame, facts: DataFrame, key: str, n: str, total: int) -> DataFrame:
+    """Join ``rows`` with ``facts``, which has one row for each ``key``.
+
+    ``n`` names the column of ``facts`` that counts the key's rows, ``total`` is
+    the count of all rows. The rows of a hot key stay where they are and meet
+    the broadcast facts of the few hot keys; only the others are shuffled.
+    """
+    limit = total * HOT_SHARE
+    hot = facts.where(F.col(n) > limit)
+    cold = facts.where(F.col(n) <= limit)
+    spread = rows.join(F.broadcast(hot), key)
+    rest = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return spread.unionByName(rest.join(cold, key))
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     sym = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    mins = sym.groupBy("u").agg(F.min("v").alias("mv"))
+    mins = sym.groupBy("u").agg(F.min("v").alias("mv"), F.count(F.lit(1)).alias("n"))
     return (
-        sym.join(mins, "u")
-        .where(F.col("v") > F.col("u"))
+        join_by_key(sym.where(F.col("v") > F.col("u")), mins, "u", "n", 2 * total)
         .select(F.col("v").alias("a"), F.least("mv", "u").alias("b"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     # Edges are oriented a > b, so each node's smaller neighbours are its b's.
-    mins = edges.groupBy("a").agg(F.min("b").alias("m"))
+    mins = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
     leaves = (
-        edges.join(mins, "a")
+        join_by_key(edges, mins, "a", "n", total)
         .where(F.col("b") != F.col("m"))
         .select(F.col("b").alias("a"), F.col("m").alias("b"))
     )
@@ -77,16 +96,22 @@ def connected_components(
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        total = e.count()
+        starred = _large_star(e, total).checkpoint(eager=True)
+        e = _small_star(starred, total).checkpoint(eager=True)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
     v = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    labelled = v.join(labels, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component")
+    labelled = (
+        v.join(labels, "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+        .checkpoint(eager=True)
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select("id", "component", "component_size")
+    return join_by_key(
+        labelled, sizes, "component", "component_size", labelled.count()
+    ).select("id", "component", "component_size")
 
 
 def contact_components(deliveries: DataFrame) -> DataFrame:

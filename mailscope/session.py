@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library is tuned for. AQE coalesces small shuffle partitions and
 # splits skewed ones at run time; the session zone is UTC so that instants
@@ -50,20 +50,19 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh private folder, since everything then
-    runs on one machine.
+    The cluster names it in ``spark.checkpoint.dir``, or the application has set
+    it with ``SparkContext.setCheckpointDir``. Only a local-mode session without
+    either gets a fresh private folder, since everything then runs on one machine.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="mailscope-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
@@ -73,3 +72,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, uniquely named folder under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Later steps then start from files that every executor can reach, whichever
+    executors are lost meanwhile, and none of the work before is done twice.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
