@@ -29,11 +29,13 @@ from mailscope.session import stored
 
 SAMPLE = 20_000
 MAX_LISTS = 1024
-LIST_VECTORS = 500
+# Lists for each square root of the number of vectors.
+LIST_SHARE = 0.25
 COPIES = 4
 BOUNDARY = 1.05
-WANTED = 0.96
+WANTED = 0.98
 BLOCK = 4096
+PARTS = 8
 DEGREE = 16
 ENTRIES = 8
 
@@ -150,39 +152,25 @@ def _with_lists(vectors: DataFrame, centroids: Centroids, query: bool) -> DataFr
 
 
 def _search(k: int):
-    """The best ``k`` entries of a block of vectors for each query of a block."""
+    """For each query of a block, the best ``k`` ids in a block of vectors, as one row."""
+    pairs = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
 
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        schema = pa.schema(
-            [("query", pa.list_(pa.float64())), ("vector", pa.list_(pa.float64())),
-             ("ids", pa.list_(pa.int64())), ("score", pa.float64())]
-        )
-        if not len(vectors) or not len(queries):
-            return schema.empty_table()
-        points, asked = _matrix(vectors["vector"]), _matrix(queries["vector"])
-        at_query, at_vector, scores = [], [], []
-        for start in range(0, len(asked), 256):
-            part = asked[start : start + 256]
-            all_scores = part @ points.T
-            n = min(k, len(points))
-            top = np.argpartition(-all_scores, n - 1, axis=1)[:, :n]
-            for i, found in enumerate(top):
-                # Every score at the edge is kept, so that ties are settled by id.
-                edge = all_scores[i, found].min() - 1e-12
-                found = np.flatnonzero(all_scores[i] >= edge)
-                at_query.append(np.full(len(found), start + i))
-                at_vector.append(found)
-                scores.append((points[found] * part[i]).sum(1))
-        at_query, at_vector = np.concatenate(at_query), np.concatenate(at_vector)
-        return pa.table(
-            [
-                queries["vector"].take(at_query),
-                vectors["vector"].take(at_vector),
-                vectors["ids"].take(at_vector),
-                pa.array(np.concatenate(scores)),
-            ],
-            schema=schema,
-        )
+        rows = []
+        if len(vectors) and len(queries):
+            points, asked = _matrix(vectors["vector"]), _matrix(queries["vector"])
+            ids, n = vectors["ids"].to_pylist(), min(k, len(points))
+            for start in range(0, len(asked), 256):
+                part = asked[start : start + 256]
+                scores = part @ points.T
+                edges = np.partition(scores, len(points) - n, axis=1)[:, len(points) - n]
+                for query, own, edge in zip(part, scores, edges, strict=True):
+                    # Every score at the edge is kept, so that ties are settled by id.
+                    found = np.flatnonzero(own >= edge - 1e-12)
+                    exact = (points[found] * query).sum(1).tolist()
+                    best = sorted((-s, i) for s, at in zip(exact, found, strict=True) for i in ids[at])
+                    rows.append([{"away": away, "vec_id": i} for away, i in best[:k]])
+        return pa.table({"query": queries["query"][: len(rows)], "found": pa.array(rows, pairs)})
 
     return search
 
@@ -227,11 +215,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
         return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
     sample = entries.orderBy(F.xxhash64(F.lit(seed), "vector"), "vector").select("vector").limit(SAMPLE)
     centroids = fit_centroids(
-        _matrix(sample.toArrow()["vector"]), longest, min(MAX_LISTS, 1 + n // LIST_VECTORS), k, seed
+        _matrix(sample.toArrow()["vector"]), longest, min(MAX_LISTS, 1 + int(LIST_SHARE * n**0.5)), k, seed
     )
 
     kept = stored(_with_lists(entries, centroids, query=False), "posting-lists")
-    wanted = asked.groupBy("vector").agg(F.count(F.lit(1)).alias("n"))
+    wanted = stored(
+        asked.groupBy("vector")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("query", F.monotonically_increasing_id()),
+        "distinct-queries",
+    )
     sought = stored(_with_lists(wanted, centroids, query=True), "sought-lists")
 
     def blocks(table: DataFrame) -> Column:
@@ -247,25 +240,25 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
     found = (
         kept.groupBy("list", "v", "q")
         .cogroup(sought.groupBy("list", "v", "q"))
-        .applyInArrow(_search(k + 1), "query array<double>, vector array<double>, ids array<long>, score double")
+        .applyInArrow(_search(k + 1), "query long, found array<struct<away: double, vec_id: long>>")
     )
-    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    # A query's findings meet in two steps, so that no row gathers all blocks' at once.
+    nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k + 1)
     results = stored(
-        found.select("query", "score", F.explode("ids").alias("vec_id"))
-        .distinct()
-        .withColumn("place", F.row_number().over(best))
-        .where(F.col("place") <= k + 1)
+        found.groupBy("query", F.pmod(F.xxhash64("found"), F.lit(PARTS)).alias("part"))
+        .agg(nearest.alias("found"))
         .groupBy("query")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "vec_id", "score"))).alias("found"))
-        .join(wanted.withColumnRenamed("vector", "query"), "query"),
+        .agg(nearest.alias("found"))
+        .join(wanted, "query")
+        .select("vector", "n", "found"),
         "query-results",
     )
     others = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return (
         join_by_key(
-            asked.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")),
-            results, "query", "n", asked.count(),
+            asked.select(F.col("vec_id").alias("query_id"), "vector"),
+            results, "vector", "n", asked.count(),
         )
         .select("query_id", F.posexplode(others).alias("at", "found"))
-        .select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", "found.score")
+        .select("query_id", (F.col("at") + 1).alias("rank"), "found.vec_id", (-F.col("found.away")).alias("score"))
     )
