@@ -46,8 +46,11 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        alphabet, codes = np.unique(ids, return_inverse=True)
-        codes = codes.astype(np.uint32)
+        # Ids are places in a vocabulary, so a table of its size sorts them.
+        present = np.zeros(int(ids.max()) + 1, bool)
+        present[ids] = True
+        alphabet = np.flatnonzero(present)
+        codes = (np.cumsum(present, dtype=np.uint32) - np.uint32(1))[ids]
         planes, ones = [], []
         for level in range(max(0, len(alphabet) - 1).bit_length() - 1, -1, -1):
             bits = (codes >> np.uint32(level)) & np.uint32(1) == 1

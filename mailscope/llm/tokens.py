@@ -18,8 +18,9 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 from tokenizers import Tokenizer
 
-# Words remembered by one worker process, about 150 bytes each.
-REMEMBERED_WORDS = 1_000_000
+# Words remembered by one worker process, about 150 bytes each; as many older
+# ones stay until the next change.
+REMEMBERED_WORDS = 150_000
 
 END_ID = 1
 
@@ -49,6 +50,7 @@ class WordTokenizer(dict):
 
     def __init__(self, path: str):
         super().__init__()
+        self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces = self.tokenizer.model.tokenize
         probe = ["Straße", "don't", "été", "x1.", "naïveté", "word"]
@@ -61,18 +63,18 @@ class WordTokenizer(dict):
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        core = word.rstrip(PUNCTUATION)
-        if core.isalpha():  # ASCII letters only
-            if core is word or len(core) == len(word):
-                ids = _packed([t.id for t in self.pieces(word.lower().decode())])
-            else:
-                ids = self[core] + self[word[len(core) :]]
-        else:
-            ids = self._other(word, core)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._new(word)
         self[word] = ids
         return ids
 
-    def _other(self, word: bytes, core: bytes) -> bytes:
+    def _new(self, word: bytes) -> bytes:
+        core = word.rstrip(PUNCTUATION)
+        if core.isalpha():  # ASCII letters only
+            if len(core) < len(word):
+                return self[core] + self[word[len(core) :]]
+            return _packed([t.id for t in self.pieces(word.lower().decode())])
         letters = core.decode()
         if letters.isalpha() and max(letters) < "ɐ":  # Latin letters with accents
             if len(core) < len(word):
@@ -90,6 +92,7 @@ class WordTokenizer(dict):
         if not self.by_word:
             return self.whole(text)
         if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.encode().split()))
 
