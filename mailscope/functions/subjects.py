@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailscope.functions.text import trim_blanks
 
 # Every leading 're:', 'fw:' or 'fwd:' (any case) with the white space after it.
-_LEADING_PREFIXES = r"(?i)^(?:(?:re|fwd?):\s*)+"
+_LEADING_PREFIXES = r"(?i)^(?:(?:re|fwd?):\s*+)++"
 # Runs of Unicode letters and decimal digits.
 _WORD = r"[\p{L}\p{Nd}]+"
 

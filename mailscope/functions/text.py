@@ -13,7 +13,7 @@ def unix_newlines(col: Column) -> Column:
 
 def trim_blanks(col: Column) -> Column:
     """Trim spaces and tabs (only) from both ends."""
-    return F.regexp_replace(col, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(col, F.lit(" \t"))
 
 
 def empty_to_null(col: Column) -> Column:

@@ -206,9 +206,12 @@ def body_text(body: Column, drop_names, line_sep: str = "\n") -> Column:
 
 
 def quoted_block(body: Column) -> Column:
-    """The non-blank lines after the first line holding the quote marker."""
+    """The non-blank lines after the first line holding the quote marker.
+
+    All repeats are possessive, so the regex neither backtracks nor recurses,
+    however long the quote."""
     return F.regexp_extract(
-        body, regex_quote(QUOTE_MARKER) + r"[^\n]*((?:\n[^\S\n]*\S[^\n]*)*)", 1
+        body, regex_quote(QUOTE_MARKER) + r"[^\n]*+((?:\n[^\S\n]*+\S[^\n]*+)*+)", 1
     )
 
 

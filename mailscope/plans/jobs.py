@@ -33,6 +33,7 @@ from mailscope.sources.archive import (
     PARSER_RULES,
     read_table,
     spread,
+    table_glob,
 )
 from mailscope.sources import store as st
 
@@ -84,9 +85,11 @@ def top_broadcast_senders(spark: SparkSession, folder: str) -> DataFrame:
     return rp.top_broadcast_senders(messages(spark, folder))
 
 
-def fastest_responses(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """The k fastest non-negative reply latencies."""
-    return rp.fastest_responses(messages(spark, folder), k)
+def fastest_responses(
+    spark: SparkSession, folder: str, k: int = 5, include_negative: bool = False
+) -> DataFrame:
+    """The k fastest reply latencies, without negative ones unless asked for."""
+    return rp.fastest_responses(messages(spark, folder), k, include_negative)
 
 
 def daily_volume(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
@@ -414,7 +417,7 @@ def streaming_daily_volume(
     """Day totals kept current by a stream over the file listing."""
     use_utc(spark)
     base = _stream_folder(spark, "daily-volume", work)
-    files = sr.read_mail_file_stream(spark, folder, f"{MAIL_FILES}.parquet")
+    files = sr.read_mail_file_stream(spark, table_glob(folder, MAIL_FILES))
     rules = _rules(spark, folder)
     q = sr.start_daily_volume(files, rules, f"{base}/totals", f"{base}/checkpoint", zone)
     q.awaitTermination()
@@ -427,7 +430,7 @@ def streaming_hourly_messages(
     """Hourly message windows kept current by a stream over the file listing."""
     use_utc(spark)
     base = _stream_folder(spark, "hourly-messages", work)
-    files = sr.read_mail_file_stream(spark, folder, f"{MAIL_FILES}.parquet")
+    files = sr.read_mail_file_stream(spark, table_glob(folder, MAIL_FILES))
     rules = _rules(spark, folder)
     q = sr.start_hourly_messages(files, rules, f"{base}/log", f"{base}/checkpoint", zone)
     q.awaitTermination()
@@ -440,7 +443,7 @@ def streaming_daily_received(
     """Per-person daily receipts kept current by a stream over the store."""
     use_utc(spark)
     base = _stream_folder(spark, "daily-received", work)
-    store = sr.read_store_stream(spark, folder, f"{MAIL_STORE}.parquet")
+    store = sr.read_store_stream(spark, table_glob(folder, MAIL_STORE))
     q = sr.start_daily_received(store, f"{base}/log", f"{base}/checkpoint", zone)
     q.awaitTermination()
     return sr.read_daily_received(spark, f"{base}/log")

@@ -16,6 +16,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A pattern for the table's path alone. A stream can read a pattern whether
+    the table is one file or a folder of part files; of a plain path, only a folder."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table of an archive folder."""
     return spark.read.parquet(table_path(folder, name))

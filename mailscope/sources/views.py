@@ -33,13 +33,12 @@ def adhoc_sql(spark: SparkSession, text: str) -> DataFrame:
 
 
 # A sample statement that reads nested fields of `emails` and joins it with
-# `exploded`: messages and deliveries per sender domain.
+# `exploded`: messages and deliveries per sender domain. Each view is summed
+# before the join, so stored copies of a message do not multiply each other.
 SAMPLE_SQL = """
-SELECT e.header.from.domain AS sender_domain,
-       count(DISTINCT e.path) AS messages,
-       count(x.receiver) AS deliveries
-FROM emails e
-LEFT JOIN exploded x
-  ON x.id = e.header.id AND x.sender = e.header.from.id AND x.tstamp <=> e.timestamp
-GROUP BY e.header.from.domain
+SELECT e.sender_domain, e.messages, coalesce(x.deliveries, 0) AS deliveries
+FROM (SELECT header.from.domain AS sender_domain, count(DISTINCT path) AS messages
+      FROM emails GROUP BY 1) e
+LEFT JOIN (SELECT sender_domain, count(receiver) AS deliveries FROM exploded GROUP BY 1) x
+  ON x.sender_domain <=> e.sender_domain
 """
