@@ -218,7 +218,11 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
 
 
 def _cut(min_chars: int):
-    """Drops the lines of a text whose fingerprint is listed."""
+    """Drops the lines of a text whose fingerprint is listed.
+
+    Marked as nondeterministic, so that a later filter on its result does not
+    make Spark run it a second time, with workers of its own.
+    """
 
     @F.arrow_udf("kept string, n_lines long, n_dropped long")
     def cut(texts: pa.Array, prints: pa.Array) -> pa.Array:
@@ -238,7 +242,7 @@ def _cut(min_chars: int):
             names=["kept", "n_lines", "n_dropped"],
         )
 
-    return cut
+    return cut.asNondeterministic()
 
 
 # The same result in DuckDB.
