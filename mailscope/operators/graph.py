@@ -5,8 +5,8 @@ et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each step
 is a grouped minimum and a join over the edge list, the edge list never grows
 beyond its input size, and the number of rounds is logarithmic in the number
 of nodes, so long chains (reply threads) converge quickly. Every round's edge
-list is checkpointed to the shared checkpoint folder, which cuts the lineage
-and lets a job survive lost executors without recomputing earlier rounds.
+list is written to the shared checkpoint folder and read back, which cuts the
+lineage and lets a job survive lost executors without recomputing earlier rounds.
 
 At the fixed point the edges form one star per component, rooted at the
 component's smallest id (binary string order), which becomes its label.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailscope.session import checkpoint_root
+from mailscope.session import stored
 
 
 # A key is hot when it holds more than this share of all rows. There are fewer
@@ -76,37 +76,41 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200
-) -> DataFrame:
-    """(id, component, component_size) for every vertex.
+def component_roots(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(id, component) for every node that is not the smallest of its component.
 
-    ``vertices`` has a column ``id``; ``edges`` has columns ``a`` and ``b``
-    (undirected; self-loops and nulls are ignored). A vertex without edges is
-    its own component. The component is the smallest id in it.
+    ``edges`` has columns ``a`` and ``b`` (undirected; self-loops and nulls are
+    ignored). The component is the smallest id in it.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    e = (
+    e = stored(
         edges.where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b")))
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct()
-        .checkpoint(eager=True)
+        .distinct(),
+        "links",
     )
     for _ in range(max_rounds):
         if _is_star_forest(e):
-            break
+            return e.select(F.col("a").alias("id"), F.col("b").alias("component"))
         total = e.count()
-        starred = _large_star(e, total).checkpoint(eager=True)
-        e = _small_star(starred, total).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
+        starred = stored(_large_star(e, total), "large-star")
+        e = stored(_small_star(starred, total), "small-star")
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, max_rounds: int = 200
+) -> DataFrame:
+    """(id, component, component_size) for every vertex.
+
+    ``vertices`` has a column ``id``; ``edges`` is as in ``component_roots``. A
+    vertex without edges is its own component.
+    """
     v = vertices.select("id").where(F.col("id").isNotNull()).distinct()
-    labelled = (
-        v.join(labels, "id", "left")
-        .select("id", F.coalesce("component", "id").alias("component"))
-        .checkpoint(eager=True)
+    labelled = stored(
+        v.join(component_roots(edges, max_rounds), "id", "left").select(
+            "id", F.coalesce("component", "id").alias("component")
+        ),
+        "component-labels",
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return join_by_key(
@@ -120,14 +124,13 @@ def contact_components(deliveries: DataFrame) -> DataFrame:
     Each delivery with a known sender and receiver links the two; self-mail
     adds no link but keeps the person.
     """
-    checkpoint_root(deliveries.sparkSession)
     # Distinct directed pairs, materialised once: both the people and the
     # links come from them, so the deliveries are read a single time.
-    d = (
+    d = stored(
         deliveries.where(F.col("sender").isNotNull() & F.col("receiver").isNotNull())
         .select("sender", "receiver")
-        .distinct()
-        .checkpoint(eager=True)
+        .distinct(),
+        "contacts",
     )
     people = d.select(F.col("sender").alias("id")).unionByName(
         d.select(F.col("receiver").alias("id"))
