@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailscope.llm.arrow import map_rows
-from mailscope.operators.graph import connected_components, join_by_key
+from mailscope.operators.graph import component_roots, join_by_key
 from mailscope.session import stored
 
 SEGMENTS = 8
@@ -185,8 +185,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
         .select("key", "bits")
         .mapInArrow(_links(max_bits), "a long, b long")
     )
-    groups = connected_components(nodes.select(F.col("bits").alias("id")), pairs)
-    named = nodes.join(groups.withColumnRenamed("id", "bits"), "bits")
+    named = stored(
+        nodes.join(component_roots(pairs).withColumnRenamed("id", "bits"), "bits", "left").select(
+            "bits", "n", "first_id", F.coalesce("component", "bits").alias("component")
+        ),
+        "fingerprint-roots",
+    )
     first = named.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("size")
     )
