@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
         register_views(spark, jobs.messages(spark, args.folder))
         df = adhoc_sql(spark, args.target)
     if args.out:
-        df.write.mode("overwrite").parquet(args.out)
+        df.write.parquet(args.out)
     else:
         df.show(args.show, truncate=False)
     return 0

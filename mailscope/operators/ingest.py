@@ -374,20 +374,23 @@ def rejected_messages(files: DataFrame, rules: ParserRules, zone: str = "UTC") -
 
 
 def ingest_to_store(
-    files: DataFrame, rules: ParserRules, out_path: str, zone: str = "UTC"
+    files: DataFrame,
+    rules: ParserRules,
+    out_path: str,
+    zone: str = "UTC",
+    options: IngestOptions = DEFAULT_OPTIONS,
 ) -> None:
-    """Parse once and write both outcomes under ``out_path``:
+    """Parse once and write both outcomes under ``out_path``, a new folder:
     ``status=accepted`` (the message store, instants as ISO text) and
     ``status=rejected`` (with ``issues``)."""
     from mailscope.sources.store import to_stored
 
-    parsed = parse_messages(files, rules, zone)
+    parsed = parse_messages(files, rules, zone, options)
     (
         to_stored(parsed.select("path", "header", "body", "issues", "accepted"))
         .withColumn("status", F.when(F.col("accepted"), "accepted").otherwise("rejected"))
         .drop("accepted")
-        .write.mode("overwrite")
-        .partitionBy("status")
+        .write.partitionBy("status")
         .parquet(out_path)
     )
 

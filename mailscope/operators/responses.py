@@ -8,7 +8,8 @@ pairs up originals with responses wholesale:
 
 1. Messages are reduced to one per Message-ID, and originals are exploded to
    one row per (sender, recipient, word set) -- the *key*.
-2. Each distinct key picks its rarest word (by how many subjects use it).
+2. Each distinct key picks the word that the fewest subjects going back
+   between its two people use.
    Keys are joined to responses, exploded by their words, on (pair, that
    word), and the containment test runs on that small candidate set. The
    join runs once per distinct subject of a pair, not once per message.
@@ -90,16 +91,6 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = HOUR_MICROS)
         F.col("words").alias("o_words"),
         F.explode("rcpts").alias("o_rcpt"),
     )
-    word_use = flat.select(F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("uses")
-    )
-    keys = originals.select(*KEY).distinct()
-    rarest = (
-        keys.select(*KEY, F.explode("o_words").alias("word"))
-        .join(word_use, "word")
-        .groupBy(*KEY)
-        .agg(F.min(F.struct("uses", "word"))["word"].alias("key_word"))
-    )
     responses = flat.select(
         F.col("id").alias("r_id"),
         F.col("sender").alias("r_sender"),
@@ -107,6 +98,20 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = HOUR_MICROS)
         F.col("words").alias("r_words"),
         F.explode("rcpts").alias("r_rcpt"),
     ).select("*", F.explode("r_words").alias("r_word"))
+    # Counted within a pair, so neither a word common to all mail nor one that
+    # a busy pair puts into every subject gathers rows under one key. A word that
+    # no response has gets no count, and its key then meets no response.
+    word_use = responses.groupBy(
+        F.col("r_rcpt").alias("o_sender"), F.col("r_sender").alias("o_rcpt"), F.col("r_word").alias("word")
+    ).agg(F.count(F.lit(1)).alias("uses"))
+    rarest = (
+        originals.select(*KEY)
+        .distinct()
+        .select(*KEY, F.explode("o_words").alias("word"))
+        .join(word_use, ["o_sender", "o_rcpt", "word"], "left")
+        .groupBy(*KEY)
+        .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)), "word"))["word"].alias("key_word"))
+    )
     events = (
         rarest.join(
             responses,

@@ -88,7 +88,7 @@ def export_reports(
         for report in REPORTS:
             path = f"{out_dir.rstrip('/')}/{report.code:02d}_{report.name}"
             df = run_report(report.code, messages, deliveries, zone)
-            df.write.mode("overwrite").format(fmt).save(path)
+            df.write.format(fmt).save(path)
             written.append((report.code, report.name, path))
     finally:
         deliveries.unpersist()

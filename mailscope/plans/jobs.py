@@ -22,6 +22,7 @@ from mailscope.operators import responses as rs
 from mailscope.operators import shares as sh
 from mailscope.operators import threads as th
 from mailscope.operators import topics as tp
+from mailscope.operators import trends as tr
 from mailscope.plans import catalog as ct
 from mailscope.session import scratch_folder, use_utc
 from mailscope.sources import views as vw
@@ -32,6 +33,7 @@ from mailscope.sources.archive import (
     MAIL_STORE,
     PARSER_RULES,
     read_table,
+    scan_corpus,
     spread,
     table_glob,
 )
@@ -375,6 +377,48 @@ def late_arrivals(
     return ig.late_arrivals(_files(spark, folder), zone, threshold_seconds)
 
 
+def load_archive_and_report(
+    spark: SparkSession,
+    folder: str,
+    report: int | str = "daily_received_per_person",
+    raw_folder: str | None = None,
+    zone: str = "UTC",
+    options: ig.IngestOptions = ig.DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Load raw mail into a new message store and run one numbered report on it.
+
+    Files come from the archive's listing or, with ``raw_folder``, from the
+    ``.txt`` files of that folder tree. The store goes to a new folder under the
+    shared checkpoint folder, rejected files and their reasons beside it.
+    """
+    use_utc(spark)
+    files = scan_corpus(spark, raw_folder) if raw_folder else _files(spark, folder)
+    out = scratch_folder(spark, "message-store")
+    ig.ingest_to_store(files, _rules(spark, folder), out, zone, options)
+    return ct.run_report(report, st.read_messages(spark, f"{out}/status=accepted"), zone=zone)
+
+
+# Trends
+
+
+def usage_spikes(
+    spark: SparkSession, folder: str, zone: str = "UTC", weeks: int = 8, factor: float = 3
+) -> DataFrame:
+    """Days with far more mail than usual for their weekday."""
+    return tr.usage_spikes(messages(spark, folder), zone, weeks, factor)
+
+
+def topic_trends(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Labelled message files per month and topic."""
+    times = ig.normalize_message_times(_current_split(spark, folder))
+    return tr.topic_trends(times, read_table(spark, folder, MAIL_CATEGORIES), zone)
+
+
+def recurring_groups(spark: SparkSession, folder: str, min_messages: int = 2) -> DataFrame:
+    """Groups of three or more people who keep mailing each other as a whole."""
+    return tr.recurring_groups(messages(spark, folder), min_messages)
+
+
 # SQL access and the report catalog
 
 

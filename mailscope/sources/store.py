@@ -54,7 +54,7 @@ def read_messages(
 
 
 def _iso_text(col: Column) -> Column:
-    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+    return F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
 
 def to_stored(messages: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def write_messages(
     fmt: str = "parquet",
     partition_by_month: bool = False,
 ) -> None:
-    """Overwrite the store at ``path`` with one record per message.
+    """Write a new store at ``path``, one record per message; an existing one is an error.
 
     Instants are written as ISO 8601 text with their offset. ``fmt`` is
     ``parquet`` (columnar, for large archives) or ``json`` (JSON Lines). With
@@ -82,7 +82,7 @@ def write_messages(
     writer_df = out
     if partition_by_month:
         writer_df = out.withColumn("month", F.substring("header.timestamp", 1, 7))
-    writer = writer_df.write.mode("overwrite")
+    writer = writer_df.write
     if partition_by_month:
         writer = writer.partitionBy("month")
     if fmt == "json":

@@ -45,7 +45,7 @@ def test_scan_corpus_and_ingest(spark):
 
 
 def test_ingest_to_store_round_trip(spark):
-    out = tempfile.mkdtemp(prefix="ingested-")
+    out = os.path.join(tempfile.mkdtemp(prefix="ingested-"), "store")
     files = read_table(spark, folder("sf0.001"), "mail_files")
     rules = ig.load_parser_rules(read_table(spark, folder("sf0.001"), "parser_rules"))
     ig.ingest_to_store(files, rules, out)
@@ -61,7 +61,7 @@ def test_write_and_read_both_formats(spark):
     m = load_message_store(read_table(spark, folder("sf0.001"), "mail_store"))
     want = Counter(tuple(r) for r in rp.daily_received_per_person(explode_recipients(m)).collect())
     for fmt in ("json", "parquet"):
-        out = tempfile.mkdtemp(prefix=f"store-{fmt}-")
+        out = os.path.join(tempfile.mkdtemp(prefix=f"store-{fmt}-"), "store")
         write_messages(m, out, fmt=fmt, partition_by_month=(fmt == "parquet"))
         back = read_messages(spark, out, fmt=fmt)
         assert back.count() == m.count()
