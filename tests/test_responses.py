@@ -68,3 +68,16 @@ def test_matches_brute_force(spark, bucket_micros):
         for r in matched_responses_all(messages_df(spark, rows), bucket_micros).collect()
     }
     assert got == brute(specs)
+
+
+def test_word_in_every_subject_of_a_busy_pair(spark):
+    """The project name stands in all subjects; each response still finds its own original."""
+    ana, bo = "ana@x.test", "bo@x.test"  # made up for the test
+    rows = []
+    for i in range(30):
+        rows.append(message(f"o{i}", f"o{i}", at(2001, 1, 1, 1, i), ana, to=[bo], subject=f"falcon part{i}"))
+        rows.append(message(f"r{i}", f"r{i}", at(2001, 1, 1, 2, i), bo, to=[ana], subject=f"falcon part{i} done"))
+    got = matched_responses_all(messages_df(spark, rows)).collect()
+    assert {(r.original_id, r.response_id, r.response_time_in_millis) for r in got} == {
+        (f"o{i}", f"r{i}", 3_600_000) for i in range(30)
+    }
