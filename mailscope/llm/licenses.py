@@ -3,9 +3,10 @@
 Licence texts are short, and most of their words are common. So a file is only
 looked up by the words that are rarest in the corpus: for each notice, where its
 rarest words stand in the file tells where the notice would begin. Places on
-which enough of them agree are compared with the whole notice, and it counts
-only if its mandatory phrases are there. A short phrase is a notice of which all
-words are mandatory.
+which enough of them nearly agree are compared with the whole notice, whose words
+must follow in order; some may be missing and others may stand between them. It
+counts only if its mandatory phrases are there. A short phrase is a notice of
+which all words are mandatory.
 
 How rare a word is, is counted over all documents.
 """
@@ -13,7 +14,6 @@ How rare a word is, is counted over all documents.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 
 from mailscope.llm.arrow import map_rows
 
-# Rare words that vote for the place of a notice, and the share that must agree.
-RARE_WORDS = 8
-AGREEMENT = 0.5
-# Words of a notice that must stand in their place.
+# Rare words that must vote for the place of a notice, besides those it may lack.
+VOTES = 4
+# Words of a notice that must follow in order, and the length of text they may
+# be spread over, both as a share of its own length.
 COVERAGE = 0.8
+SPREAD = 1.5
 
 # Everything in ASCII but letters and digits separates words; A-Z become a-z.
 WORD_BYTES = bytes(
@@ -98,43 +99,94 @@ def places_of(words: list[bytes], word: bytes) -> Iterator[int]:
         return
 
 
+def holds(words: list[bytes], phrase: list[bytes]) -> bool:
+    return any(words[i : i + len(phrase)] == phrase for i in places_of(words, phrase[0]))
+
+
+class Pattern:
+    """A notice's words, prepared for finding them in order.
+
+    ``rare`` are its rarest words with their positions. It has so many of them
+    that ``votes`` are left in any text that lacks no more than ``lacking`` words.
+    """
+
+    def __init__(self, notice: Notice, rarity: dict[bytes, float]):
+        self.notice = notice
+        self.words = words_of(notice.text)
+        self.required = [words_of(phrase) for phrase in notice.required]
+        size = len(self.words)
+        self.lacking = size - math.ceil(COVERAGE * size) if self.required else 0
+        self.votes = min(VOTES, size - self.lacking) if self.required else 1
+        # Rarest first; ties by position.
+        ranked = sorted(enumerate(self.words), key=lambda x: (-rarity.get(x[1], math.inf), x[0]))
+        self.rare = [(w, i) for i, w in ranked[: self.lacking + self.votes]]
+        self.room = int(SPREAD * size)
+        self.bits: dict[bytes, int] = {}
+        for i, w in enumerate(self.words):
+            self.bits[w] = self.bits.get(w, 0) | 1 << i
+
+    def begins(self, words: list[bytes], known: list[tuple[bytes, int]]) -> list[int]:
+        """Where a passage may begin: near it, enough rare words stand about in their place."""
+        offsets = sorted(at - i for w, i in known for at in places_of(words, w))
+        extra = self.room - len(self.words) + self.lacking
+        first_words = set(self.words[: self.lacking + 1])
+        found: list[int] = []
+        after = 0
+        for first, last in zip(offsets, offsets[self.votes - 1 :], strict=False):
+            span = range(max(after, last - extra), min(len(words), first + self.lacking + 1))
+            found.extend(at for at in span if words[at] in first_words)
+            after = max(after, span.stop)
+        return found
+
+    def in_order(self, passage: list[bytes]) -> tuple[int, int]:
+        """The most words of the notice that follow in order, and where the last of them ends.
+
+        This is the longest common subsequence, one bit for each of the notice's words.
+        """
+        every = (1 << len(self.words)) - 1
+        free, most, end = every, 0, 0
+        for at, word in enumerate(passage, 1):
+            hits = free & self.bits.get(word, 0)
+            if hits:
+                free = (free + hits | free - hits) & every
+                n = len(self.words) - free.bit_count()
+                if n > most:
+                    most, end = n, at
+        return most, end
+
+
 class NoticeIndex:
     """Postings (word, notice, position), ordered by how rare the words are."""
 
     def __init__(self, notices: tuple[Notice, ...], rarity: dict[bytes, float]):
-        self.entries = []
-        for notice in notices:
-            words = words_of(notice.text)
-            # One position a word, rarest first; ties by position.
-            first = {w: i for i, w in reversed(list(enumerate(words)))}
-            ranked = sorted(first, key=lambda w: (-rarity.get(w, math.inf), first[w]))
-            rare = [(w, first[w]) for w in ranked[: RARE_WORDS if notice.required else 1]]
-            required = [words_of(phrase) for phrase in notice.required]
-            self.entries.append((notice, words, rare, required))
+        self.patterns = [Pattern(notice, rarity) for notice in notices]
 
     def search(self, words: list[bytes]) -> Iterator[tuple[Notice, int, float]]:
-        """(notice, first word, share of its words in place) for every place of a notice."""
+        """(notice, first word, share of its words in order) for every place of a notice.
+
+        A longer notice may be given several times for one passage, with different first words.
+        """
         present = set(words)
-        for notice, own, rare, required in self.entries:
-            known = [(w, i) for w, i in rare if w in present]
-            if len(known) < AGREEMENT * len(rare):
+        for pattern in self.patterns:
+            own = pattern.words
+            known = [(w, i) for w, i in pattern.rare if w in present]
+            if len(known) < pattern.votes:
+                continue
+            if not pattern.required:
+                ((word, i),) = known
+                for at in places_of(words, word):
+                    if at >= i and words[at - i : at - i + len(own)] == own:
+                        yield pattern.notice, at - i, 1.0
+                continue
+            if not all(holds(words, phrase) for phrase in pattern.required):
                 continue
-            votes = Counter(at - i for w, i in known for at in places_of(words, w))
-            for begin, n in sorted(votes.items()):
-                if n < AGREEMENT * len(rare):
-                    continue
-                if not required:
-                    if begin >= 0 and words[begin : begin + len(own)] == own:
-                        yield notice, begin, 1.0
-                    continue
-                window = words[max(0, begin) : max(0, begin + len(own))]
-                placed = sum(
-                    0 <= begin + i < len(words) and words[begin + i] == w for i, w in enumerate(own)
-                )
-                if placed >= COVERAGE * len(own) and all(
-                    any(window[i : i + len(p)] == p for i in places_of(window, p[0])) for p in required
+            for begin in pattern.begins(words, known):
+                passage = words[begin : begin + pattern.room]
+                placed, end = pattern.in_order(passage)
+                if placed >= len(own) - pattern.lacking and all(
+                    holds(passage[:end], phrase) for phrase in pattern.required
                 ):
-                    yield notice, begin, placed / len(own)
+                    yield pattern.notice, begin, placed / len(own)
 
 
 def word_rarity(documents: DataFrame, notices: tuple[Notice, ...]) -> dict[bytes, float]:
@@ -164,7 +216,7 @@ def scan_licenses(
     last_word (their smallest and largest first word, from 0; null without any),
     base_labels (of phrases), labels (also of longer notices; both distinct,
     sorted and joined by commas) and score (the largest share of a phrase's or
-    notice's words found in place, 0 without any).
+    notice's words found in order, 0 without any).
 
     Every row gives one row, also with a null doc_id or repeated. A null text is
     an empty one. Other columns are ignored.
