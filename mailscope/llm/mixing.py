@@ -9,20 +9,27 @@ proportions, the counts are exact, and no shard needs to know of the others. The
 shards then take the next blocks of each source's permuted list, and each shard
 orders its own documents.
 
-The driver only sees the words in each block, whose number does not grow with
-the documents.
+There may be any number of sources. They stay in a table; groups of them, each
+with a tree of its own, are planned in separate tasks. The driver only sees sums
+over all sources.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from mailscope.operators.graph import join_by_key
 from mailscope.session import stored
 
 BLOCKS = 256
-MAX_SOURCES = 5000
+# Sources that share a splitting tree.
+TREE_SOURCES = 1000
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 
@@ -32,23 +39,49 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def share_out(sizes: list[int], weights: list[float], max_repeats: int = MAX_REPEATS) -> list[float]:
-    """Targets that share the sum of all sizes by weight.
+def in_order(sources: DataFrame) -> DataFrame:
+    """The table with each source's place, from 0, in code point order with a null one last."""
+    placed = stored(
+        sources.repartitionByRange(F.col("source").asc_nulls_last())
+        .sortWithinPartitions(F.col("source").asc_nulls_last())
+        # The task's number, then 33 bits for the row's place in the task.
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("part", F.shiftright("row", 33)),
+        "mix-sources",
+    )
+    sizes = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
+    starts, before = [], 0
+    for part in sorted(sizes):
+        starts.append((part, before))
+        before += sizes[part]
+    begins = F.broadcast(sources.sparkSession.createDataFrame(starts, "part long, begin long"))
+    place = F.col("begin") + F.col("row").bitwiseAND((1 << 33) - 1)
+    return placed.join(begins, "part").withColumn("place", place).drop("part", "row", "begin")
+
+
+def share_out(sources: DataFrame, weights: tuple[float, ...], max_repeats: int = MAX_REPEATS) -> Column:
+    """Each source's target; the targets share the sum of all sizes by weight.
 
     No target exceeds ``max_repeats`` times its source's size; what is over goes
-    to the others by weight, until none is above.
+    to the others by weight, until none is above. ``sources`` has source_size and
+    place; the weights are given in turn.
     """
-    size, weight = np.array(sizes, float), np.array(weights, float)
-    target, full = np.zeros(len(size)), np.zeros(len(size), bool)
-    while not full.all():
-        left = size.sum() - target[full].sum()
-        target[~full] = left * weight[~full] / weight[~full].sum()
-        above = ~full & (target > max_repeats * size)
-        if not above.any():
-            break
-        target[above] = max_repeats * size[above]
-        full |= above
-    return target.tolist()
+    turn = F.col("place") % len(weights)
+    weight = F.array(*[F.lit(float(w)) for w in weights])[turn.cast("int")]
+    most = (F.col("source_size") * max_repeats).cast("double")
+    level = 0.0  # words for a weight of one
+    while True:
+        sums = (
+            sources.groupBy(turn.alias("turn"), (weight * level > most).alias("full"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("source_size").alias("size"))
+            .orderBy("turn", "full")
+            .collect()
+        )
+        left = sum(r["size"] * (1 - max_repeats * r["full"]) for r in sums)
+        sharing = sum(r["n"] * weights[r["turn"]] for r in sums if not r["full"])
+        if not sharing or left / sharing <= level:
+            return F.least(weight * level, most)
+        level = left / sharing
 
 
 def choose_blocks(
@@ -79,22 +112,53 @@ def choose_blocks(
     return times
 
 
-def split_counts(counts: np.ndarray, shards: int, seed: int, node: int = 1) -> np.ndarray:
+def split_counts(
+    counts: np.ndarray, shards: int, seed: int, node: int = 1, tree: int = 0
+) -> np.ndarray:
     """Counts for each shard (rows) and source (columns); the columns add up to ``counts``."""
     if shards == 1:
         return counts[None, :]
     left = shards // 2
-    draw = np.random.default_rng([seed, node]).multivariate_hypergeometric(
+    draw = np.random.default_rng([seed, node, tree]).multivariate_hypergeometric(
         counts, int(counts.sum()) * left // shards
     )
     return np.concatenate(
         (
-            split_counts(draw, left, seed, 2 * node),
-            split_counts(counts - draw, shards - left, seed, 2 * node + 1),
+            split_counts(draw, left, seed, 2 * node, tree),
+            split_counts(counts - draw, shards - left, seed, 2 * node + 1, tree),
         )
     )
 
 
+def _plan(max_repeats: int, shards: int, seed: int, schema: pa.Schema) -> Callable[[pa.Table], pa.Table]:
+    """Plans the blocks of all sources that share a tree."""
+
+    def plan(group: pa.Table) -> pa.Table:
+        group = group.sort_by("place")
+        places = group["place"].to_pylist()
+        orders, times = [], []
+        columns = (group[c].to_pylist() for c in ("place", "words", "target"))
+        for place, words, target in zip(*columns, strict=True):
+            orders.append(np.random.default_rng([seed, 0, place]).permutation(len(words)))
+            times.append(choose_blocks(np.array(words), target, orders[-1], max_repeats))
+        tree = places[0] // TREE_SOURCES
+        quotas = split_counts(np.array([t.sum() for t in times]), shards, seed, tree=tree)
+        # Shards can differ by a few blocks; each tree begins with another shard.
+        quotas = np.roll(quotas, tree, axis=0)
+        taken = []
+        for order, often, quota in zip(orders, times, quotas.T, strict=True):
+            # The source's blocks in permuted order, once for each round through them.
+            drawn = [b for n in range(max_repeats) for b in order.tolist() if often[b] > n]
+            owners = np.repeat(np.arange(shards), quota).tolist()
+            taken.append([[] for _ in order])
+            for block, shard in zip(drawn, owners, strict=True):
+                taken[-1][block].append(shard)
+        field = schema.field("taken")
+        return group.select(schema.names[:-1]).append_column(field, pa.array(taken, field.type))
+
+    return plan
+
+
 def mix_sources(
     documents: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
@@ -111,10 +175,8 @@ def mix_sources(
     taken). A rerun gives the same mix.
 
     Every row gives one row; repeated rows are taken alike. Null and empty texts
-    have no words. An empty table gives an empty one. There may be at most
-    ``MAX_SOURCES`` sources; more raise an error.
+    have no words. An empty table gives an empty one.
     """
-    spark = documents.sparkSession
     sized = stored(
         documents.select(
             "doc_id",
@@ -124,40 +186,43 @@ def mix_sources(
         ),
         "document-sizes",
     )
-    names = [r["source"] for r in sized.select("source").distinct().take(MAX_SOURCES + 1)]
-    if len(names) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    names.sort(key=lambda name: (name is None, name))
-    place = {name: i for i, name in enumerate(names)}
-    words = np.zeros((len(names), BLOCKS), np.int64)
-    for r in sized.groupBy("source", "block").agg(F.sum("size").alias("words")).collect():
-        words[place[r["source"]], r["block"]] = r["words"]
-
-    sizes = words.sum(1).tolist()
-    targets = share_out(sizes, [weights[i % len(weights)] for i in range(len(names))], max_repeats)
-    orders = [np.random.default_rng([seed, 0, i]).permutation(BLOCKS) for i in range(len(names))]
-    times = [choose_blocks(*x, max_repeats) for x in zip(words, targets, orders, strict=True)]
-    plan = []
-    if names:
-        quotas = split_counts(np.array([t.sum() for t in times]), shards, seed)
-        for i, name in enumerate(names):
-            # The source's blocks in permuted order, once for each round through them.
-            drawn = [b for n in range(max_repeats) for b in orders[i].tolist() if times[i][b] > n]
-            owners = np.repeat(np.arange(shards), quotas[:, i]).tolist()
-            taken: dict[int, list[int]] = {b: [] for b in range(BLOCKS)}
-            for block, shard in zip(drawn, owners, strict=True):
-                taken[block].append(shard)
-            plan.extend((name, b, sizes[i], targets[i], s) for b, s in taken.items())
-    kind = documents.schema["source"].dataType.simpleString()
-    chosen = spark.createDataFrame(
-        plan, f"name {kind}, at int, source_size long, target double, shards array<int>"
+    blocks = sized.groupBy("source", "block").agg(
+        F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")
+    )
+    sources = in_order(
+        blocks.groupBy("source")
+        .agg(
+            F.sum("words").alias("source_size"),
+            F.sort_array(F.collect_list(F.struct("block", "words", "n"))).alias("held"),
+        )
+        .select(
+            "source",
+            "source_size",
+            F.col("held.block").alias("blocks"),
+            F.col("held.words").alias("words"),
+            F.col("held.n").alias("rows"),
+        )
+    )
+    sources = sources.withColumn("target", share_out(sources, weights, max_repeats))
+    planned = sources.select(*sources.columns, F.lit(None).cast("array<array<int>>").alias("taken")).schema
+    chosen = stored(
+        sources.groupBy(F.floor(F.col("place") / TREE_SOURCES))
+        .applyInArrow(_plan(max_repeats, shards, seed, to_arrow_schema(planned)), planned)
+        .select("source", "source_size", "target", F.explode(F.arrays_zip("blocks", "rows", "taken")).alias("b"))
+        .select(
+            F.struct("source", F.col("b.blocks").alias("block")).alias("key"),
+            "source_size",
+            "target",
+            F.col("b.rows").alias("n"),
+            F.col("b.taken").alias("shards"),
+        ),
+        "mix-plan",
     )
-    return sized.join(
-        F.broadcast(chosen), F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("at"))
-    ).select(
+    keyed = sized.select("doc_id", "size", F.struct("source", "block").alias("key"))
+    return join_by_key(keyed, chosen, "key", "n", sized.count()).select(
         "doc_id",
         "size",
-        "source",
+        "key.source",
         "source_size",
         "target",
         (F.col("size") * F.size("shards")).alias("taken"),

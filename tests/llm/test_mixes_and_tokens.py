@@ -47,6 +47,41 @@ def test_mix_comes_near_its_targets(spark, odd, corpus):
         assert len(shares) == 1
 
 
+def plain_targets(sizes, weights):
+    full = set()
+    while True:
+        left = sum(sizes) - 3 * sum(sizes[i] for i in full)
+        sharing = sum(w for i, w in enumerate(weights) if i not in full)
+        targets = [3 * s if i in full else left * w / sharing for i, (s, w) in enumerate(zip(sizes, weights, strict=True))]
+        above = {i for i, t in enumerate(targets) if i not in full and t > 3 * sizes[i]}
+        if not above:
+            return targets
+        full |= above
+
+
+def test_mix_of_very_many_sources(spark):
+    table = spark.range(20_000).selectExpr(
+        "id AS doc_id",
+        "IF(id % 6007 = 0, NULL, concat('site-', id % 6007, '.example')) AS source",
+        "repeat('word ', int(1 + id % 6007 % 40)) AS text",
+    )
+    rows = mixing.mix_sources(table).collect()
+    assert Counter((r["doc_id"], r["source"], r["size"]) for r in rows) == word_counts(table)
+    sources = {r["source"]: r for r in rows}
+    sizes, taken = Counter(), Counter()
+    for r in rows:
+        sizes[r["source"]] += r["size"]
+        taken[r["source"]] += r["taken"]
+    names = sorted(sources, key=lambda s: (s is None, s))
+    assert len(names) == 6007 and all(sources[s]["source_size"] == sizes[s] for s in names)
+    expected = plain_targets([sizes[s] for s in names], [1 + i % 3 for i in range(len(names))])
+    assert np.allclose([sources[s]["target"] for s in names], expected)
+    # A source's documents have one size here, so its target is missed by less than one of them.
+    assert all(abs(taken[s] - sources[s]["target"]) <= sources[s]["size"] for s in names)
+    blocks = Counter(shard for r in rows for shard in r["shards"])
+    assert len(blocks) == 64 and max(blocks.values()) < 1.2 * min(blocks.values())
+
+
 def test_mix_is_the_same_on_a_rerun(corpus):
     first, second = (
         sorted(map(tuple, mixing.mix_sources(t).select("doc_id", "taken", "shards").collect()))
