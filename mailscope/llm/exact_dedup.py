@@ -1,5 +1,7 @@
-"""Exact duplicates, found through an extendible-hash index on shared files.
+"""Exact duplicates, and an extendible-hash index of all different texts on shared files.
 
+Equal texts are found by grouping on the whole text, and documents meet their
+group in a join on the text's SHA-256; neither looks anything up in the index.
 The index holds one entry for each different text. Entries lie in buckets named
 by the leading bits of a text's hash; a bucket with too many entries is split by
 one more bit, which doubles the directory there. Buckets are therefore ranges
