@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from mailscope.llm import (
     exact_dedup,
+    infilling,
     licenses,
     line_dedup,
     mixing,
@@ -124,3 +125,17 @@ def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.drop_shared_lines(table(spark, folder, "documents"), min_chars=10).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, by length and checksum."""
+    filled = infilling.fill_in_middle(table(spark, folder, "documents"))
+    return filled.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
