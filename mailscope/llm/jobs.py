@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailscope.llm import (
+    collocations,
     exact_dedup,
     infilling,
     licenses,
@@ -139,3 +140,9 @@ def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    phrases = collocations.frequent_phrases(table(spark, folder, "documents"))
+    return collocations.top_collocations(collocations.collocations(phrases))
