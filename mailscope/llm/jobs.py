@@ -1,7 +1,7 @@
 """Jobs over a corpus folder: one function for each, taking the session and the folder.
 
 The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars),
-``labels.parquet`` (doc_id, quality), ``pages.parquet`` (page_id, url) and
+``labels.parquet`` (doc_id, quality), ``pages.parquet`` (page_id, url, html) and
 ``embeddings.parquet`` (vec_id, embedding). ``TOKENIZER_DIR`` names the folder
 with tokenizer files unless a path is given.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mailscope.llm import (
     collocations,
     exact_dedup,
+    html_text,
     infilling,
     licenses,
     line_dedup,
@@ -146,3 +147,10 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest collocations of each language."""
     phrases = collocations.frequent_phrases(table(spark, folder, "documents"))
     return collocations.top_collocations(collocations.collocations(phrases))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    return html_text.extract_text(table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
