@@ -59,12 +59,16 @@ QUOTE_MARKER = "-----Original Message-----"
 @dataclass(frozen=True)
 class ParserRules:
     """Header-handling rules: names that start a known field (``keywords``),
-    names to ignore (``skips``) and the fields to extract (``fields``)."""
+    names to ignore (``skips``) and the fields to extract (``fields``, all if
+    none is listed)."""
 
     keywords: tuple[str, ...] = ()
     skips: tuple[str, ...] = ()
     fields: tuple[str, ...] = ()
 
+    def extracts(self, field: str) -> bool:
+        return not self.fields or field in {f.lower() for f in self.fields}
+
 
 def load_parser_rules(rules: DataFrame, max_rows: int = MAX_RULES) -> ParserRules:
     """Read the rules table (kind, name, seq) into a :class:`ParserRules`.
@@ -218,11 +222,11 @@ def quoted_block(body: Column) -> Column:
 def quoted_columns(zone: str = "UTC", block: Column | None = None) -> list[Column]:
     """sent_at, quoted_from, quoted_to and quoted_subject of the first quoted
     original (``block`` as from :func:`quoted_block`, by default of
-    ``body_raw``)."""
+    ``body_raw``). Only ``\\n`` ends a line."""
     block = quoted_block(F.col("body_raw")) if block is None else block
 
     def quoted(name: str) -> Column:
-        found = F.regexp_extract_all(block, F.lit(f"(?im)^{name}:[ \\t]*([^\\n]*)$"), 1)
+        found = F.regexp_extract_all(block, F.lit(f"(?imd)^{name}:[ \\t]*([^\\n]*)$"), 1)
         return trim_blanks(F.get(found, 0))
 
     sent = quoted("sent")
@@ -298,11 +302,13 @@ def parse_files(
 ) -> DataFrame:
     """Parse file rows as they are (no version reduction); also keeps
     ``modified_at`` and the columns named in ``keep``. Row-level, so it works
-    on streams too."""
+    on streams too. A field that the rules don't extract counts as absent."""
     split = _split(files, rules.skips, keep)
     attachment = options.attachment_header.lower()
-    names = ["message-id", "date", "from", "to", "cc", "bcc", "subject", "content-type"]
-    names += [attachment] if attachment not in names else []
+    headers = {
+        "id": "message-id", "date": "date", "from": "from", "to": "to", "cc": "cc", "bcc": "bcc",
+        "subject": "subject", "content_type": "content-type", "attachment": attachment,
+    }
     # Raw values first, in their own projection, so that each header lookup
     # and the quoted block run once per message rather than once per use.
     values = split.select(
@@ -310,7 +316,10 @@ def parse_files(
         "modified_at",
         *keep,
         "body_raw",
-        *[_value(n).alias(f"_v_{n}") for n in names],
+        *[
+            (_value(header) if rules.extracts(field) else F.lit(None).cast("string")).alias(f"_v_{field}")
+            for field, header in headers.items()
+        ],
         F.when(has_quote(), quoted_block(F.col("body_raw"))).alias("_q"),
     )
 
@@ -321,7 +330,7 @@ def parse_files(
         "path",
         "modified_at",
         *keep,
-        *metadata_columns(v("message-id"), v("content-type"), v(attachment)),
+        *metadata_columns(v("id"), v("content_type"), v("attachment")),
         parse_date_header(v("date"), zone).alias("timestamp"),
         *participant_columns(
             {n: v(n) for n in ("from", "to", "cc", "bcc")}, options.lowercase_addresses

@@ -27,6 +27,7 @@ from mailscope.plans import catalog as ct
 from mailscope.session import scratch_folder, use_utc
 from mailscope.sources import views as vw
 from mailscope.streaming import reports as sr
+from mailscope.streaming.buckets import BucketTable
 from mailscope.sources.archive import (
     MAIL_CATEGORIES,
     MAIL_FILES,
@@ -455,30 +456,42 @@ def _stream_folder(spark: SparkSession, name: str, work: str | None) -> str:
     return work or scratch_folder(spark, f"stream-{name}")
 
 
+def _fold_mail_files(spark: SparkSession, folder: str, table: BucketTable, base: str, zone: str) -> None:
+    """Bring a bucketed message store up to date with the archive's file listing."""
+    use_utc(spark)
+    files = sr.read_mail_file_stream(spark, table_glob(folder, MAIL_FILES))
+    query = sr.start_message_store(files, _rules(spark, folder), table, f"{base}/checkpoint", zone)
+    query.awaitTermination()
+
+
+def streaming_message_store(
+    spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
+) -> DataFrame:
+    """The message store, kept current by a stream over the file listing."""
+    base = _stream_folder(spark, "message-store", work)
+    table = sr.message_table(f"{base}/store")
+    _fold_mail_files(spark, folder, table, base, zone)
+    return sr.read_message_store(spark, table).select("path", "header.*", "body.*")
+
+
 def streaming_daily_volume(
     spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
 ) -> DataFrame:
     """Day totals kept current by a stream over the file listing."""
-    use_utc(spark)
     base = _stream_folder(spark, "daily-volume", work)
-    files = sr.read_mail_file_stream(spark, table_glob(folder, MAIL_FILES))
-    rules = _rules(spark, folder)
-    q = sr.start_daily_volume(files, rules, f"{base}/totals", f"{base}/checkpoint", zone)
-    q.awaitTermination()
-    return sr.read_daily_volume(spark, f"{base}/totals")
+    table = sr.daily_totals(f"{base}/store", zone)
+    _fold_mail_files(spark, folder, table, base, zone)
+    return sr.read_daily_volume(spark, table)
 
 
 def streaming_hourly_messages(
     spark: SparkSession, folder: str, zone: str = "UTC", work: str | None = None
 ) -> DataFrame:
     """Hourly message windows kept current by a stream over the file listing."""
-    use_utc(spark)
     base = _stream_folder(spark, "hourly-messages", work)
-    files = sr.read_mail_file_stream(spark, table_glob(folder, MAIL_FILES))
-    rules = _rules(spark, folder)
-    q = sr.start_hourly_messages(files, rules, f"{base}/log", f"{base}/checkpoint", zone)
-    q.awaitTermination()
-    return sr.read_hourly_messages(spark, f"{base}/log")
+    table = sr.hourly_totals(f"{base}/store")
+    _fold_mail_files(spark, folder, table, base, zone)
+    return sr.read_hourly_messages(spark, table)
 
 
 def streaming_daily_received(
@@ -487,10 +500,10 @@ def streaming_daily_received(
     """Per-person daily receipts kept current by a stream over the store."""
     use_utc(spark)
     base = _stream_folder(spark, "daily-received", work)
+    table = sr.receipt_table(f"{base}/receipts")
     store = sr.read_store_stream(spark, table_glob(folder, MAIL_STORE))
-    q = sr.start_daily_received(store, f"{base}/log", f"{base}/checkpoint", zone)
-    q.awaitTermination()
-    return sr.read_daily_received(spark, f"{base}/log")
+    sr.start_daily_received(store, table, f"{base}/checkpoint").awaitTermination()
+    return sr.read_daily_received(spark, table, zone)
 
 
 # Topics

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from mailscope.sources.folder import MailFolder
 
 # Tables an archive folder holds, each as <folder>/<name>.parquet.
 MAIL_FILES = "mail_files"
@@ -45,19 +46,9 @@ def spread(df: DataFrame, key: str = "path") -> DataFrame:
 def scan_corpus(spark: SparkSession, folder: str, suffix: str = "txt") -> DataFrame:
     """Raw message files under ``folder``, one row per file: (path, raw, modified_at).
 
-    Walks the tree recursively and keeps files whose name ends in ``suffix``.
-    Each file is read whole (``wholetext``), so a message is never split across
-    rows; the scan packs many small files into each task. File names starting
-    with ``_`` or ``.`` are skipped by Spark's file listing.
+    Walks the tree and keeps files whose name ends in ``suffix``, also names that
+    start with ``_`` or ``.``, which Spark's own file formats skip. A missing
+    folder is an error.
     """
-    df = spark.read.text(
-        folder,
-        wholetext=True,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{suffix}",
-    )
-    return df.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("value").alias("raw"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+    spark.dataSource.register(MailFolder)
+    return spark.read.format(MailFolder.name()).option("suffix", suffix).load(folder)

@@ -1,14 +1,7 @@
-"""Structured Streaming jobs that keep reports current as mail arrives.
+"""Structured Streaming jobs that keep a message store and reports current.
 
-Each job has two parts. A stateful step, keyed by the entity that can be
-revised (a file path, a receipt), remembers that entity's current winning
-version in Spark's fault-tolerant state store and emits signed *deltas*: a
-retraction of the old contribution and the new one. A sink then folds the
-deltas into the report, either in place (small tables bounded by the
-calendar) or as an append-only delta log that a reader aggregates.
-
-Both the state and the sink progress live under a checkpoint folder, so a
-stopped job resumes where it left off and every micro-batch is applied
-exactly once, whatever the batch split. No watermark drops late data: a file
-arriving weeks after its Date still lands in its own day or hour.
+Every batch is folded into a table of buckets: only the buckets with new rows
+are read, merged and replaced. Nothing but the stream's progress lives in its
+checkpoint, so a stopped job goes on where it left off, and any split into
+batches ends in the same tables. No watermark drops late data.
 """

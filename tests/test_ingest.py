@@ -190,3 +190,20 @@ def test_options(files):
     assert reply["body"]["text"].startswith("Agreed. -----Original Message-----")
     lower = by_path(ig.ingest_mail_corpus(files, RULES, options=ig.IngestOptions(lowercase_addresses=True)))
     assert lower["a/lower.txt"]["header"]["to"][1]["id"] == "pat.o'day@example.museum"
+
+
+def test_only_line_feeds_end_quoted_fields(spark):
+    quote = "\u2028From: wrong\rFrom: wrong\x85From: wrong"
+    raw = f"Subject: x\n\n-----Original Message-----\nTo: bo{quote}\nFrom: right{quote}\n\nFrom: late\n"
+    files = spark.createDataFrame([("q.txt", raw, T0)], "path string, raw string, modified_at timestamp")
+    found = ig.extract_quoted_originals(ig.split_headers_body(files)).first()
+    assert (found["quoted_from"], found["quoted_to"]) == (f"right{quote}", f"bo{quote}")
+
+
+def test_fields_that_are_not_listed_count_as_absent(spark, files):
+    listed = ig.ParserRules(RULES.keywords, RULES.skips, ("id", "date", "From", "to", "subject"))
+    kept = by_path(ig.ingest_mail_corpus(files, listed))["a/reply.txt"]["header"]
+    full = by_path(ig.ingest_mail_corpus(files, RULES))["a/reply.txt"]["header"]
+    assert (kept["cc"], kept["bcc"], kept["content_type"], kept["charset"], kept["attachment"]) == ([], [], None, None, None)
+    assert kept["to"] == full["to"] and kept["subject"] == full["subject"] and full["cc"]
+    assert ig.ingest_mail_corpus(files, ig.ParserRules(fields=("id", "date"))).isEmpty()

@@ -7,6 +7,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from mailscope.operators import ingest as ig
@@ -28,7 +29,7 @@ def test_scan_corpus_and_ingest(spark):
         "1/101.txt": REPLY.replace("<r1@", "<r2@").replace("\r\n", "\n"),
         "2/7.txt": "no header at all\n",
         "2/7.cats": "1,1,1\n",
-        "2/_hidden.txt": REPLY,
+        "2/_kept.txt": REPLY.replace("<r1@", "<r3@"),
         "3/notes.txt.bak": REPLY,
     }
     for rel, text in files.items():
@@ -38,12 +39,20 @@ def test_scan_corpus_and_ingest(spark):
             f.write(text)
     scanned = scan_corpus(spark, root)
     names = sorted(os.path.basename(r["path"]) for r in scanned.collect())
-    assert names == ["100.txt", "101.txt", "7.txt"]
+    assert names == ["100.txt", "101.txt", "7.txt", "_kept.txt"]
     ok = ig.ingest_mail_corpus(scanned, RULES)
-    assert sorted(r["header"]["id"] for r in ok.collect()) == ["<r1@example.com>", "<r2@example.com>"]
+    assert sorted(r["header"]["id"] for r in ok.collect()) == [
+        "<r1@example.com>", "<r2@example.com>", "<r3@example.com>"
+    ]
     assert ig.rejected_messages(scanned, RULES).count() == 1
 
 
+def test_missing_folder_is_an_error(spark):
+    with pytest.raises(Exception, match="(?i)not.*exist|FileNotFound|no such"):
+        scan_corpus(spark, os.path.join(tempfile.mkdtemp(prefix="corpus-"), "gone")).collect()
+    assert scan_corpus(spark, tempfile.mkdtemp(prefix="corpus-")).isEmpty()
+
+
 def test_ingest_to_store_round_trip(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="ingested-"), "store")
     files = read_table(spark, folder("sf0.001"), "mail_files")
