@@ -275,6 +275,22 @@ def extract_quoted_originals(split: DataFrame, zone: str = "UTC") -> DataFrame:
     return blocks.select("path", *quoted_columns(zone, F.col("_q")))
 
 
+def quoting_messages(split: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Each message file's time, people and subject, beside what it quotes."""
+    quotes = split.select(
+        "path", "headers", F.when(has_quote(), quoted_block(F.col("body_raw"))).alias("_q")
+    )
+    return computed_once(
+        quotes.select(
+            "path",
+            parse_date_header(_value("date"), zone).alias("timestamp"),
+            *participant_columns(),
+            classify_subject(_value("subject"))["text"].alias("subject"),
+            *quoted_columns(zone, F.col("_q")),
+        )
+    )
+
+
 def parse_messages(
     files: DataFrame,
     rules: ParserRules,

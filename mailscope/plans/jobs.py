@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import approx as ap
 from mailscope.operators import deliveries as dv
+from mailscope.operators import exchanges as ex
 from mailscope.operators import graph as gr
+from mailscope.operators import influence as inf
 from mailscope.operators import ingest as ig
 from mailscope.operators import people as pe
 from mailscope.operators import quality as qa
+from mailscope.operators import quotes as qu
 from mailscope.operators import reports as rp
 from mailscope.operators import responses as rs
 from mailscope.operators import shares as sh
@@ -248,6 +251,16 @@ def contact_components(spark: SparkSession, folder: str) -> DataFrame:
     return gr.contact_components(deliveries(spark, folder))
 
 
+def contact_influence(spark: SparkSession, folder: str, damping: float = 0.85) -> DataFrame:
+    """How central each person is, counting mail from central people for more."""
+    return inf.contact_influence(deliveries(spark, folder), damping)
+
+
+def pair_exchanges(spark: SparkSession, folder: str, gap_seconds: int = 86400) -> DataFrame:
+    """Back-and-forth between every two people, split at long pauses."""
+    return ex.pair_exchanges(messages(spark, folder), gap_seconds)
+
+
 def matched_responses_all(spark: SparkSession, folder: str) -> DataFrame:
     """Every original with its earliest matched response."""
     return rs.matched_responses_all(messages(spark, folder))
@@ -361,6 +374,11 @@ def extract_quoted_originals(spark: SparkSession, folder: str, zone: str = "UTC"
     return ig.extract_quoted_originals(_current_split(spark, folder), zone)
 
 
+def link_quoted_originals(spark: SparkSession, folder: str) -> DataFrame:
+    """The message each reply quotes, and its true response time."""
+    return qu.link_quoted_originals(ig.quoting_messages(_current_split(spark, folder)))
+
+
 def ingest_mail_corpus(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Accepted messages of the current message files."""
     return ig.ingest_mail_corpus(_files(spark, folder), _rules(spark, folder), zone)
