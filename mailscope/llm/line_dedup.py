@@ -31,7 +31,7 @@ NO_ID = (1 << 63) - 1
 
 
 class PerfectHash:
-    """Places 0 to n - 1 for n different 64-bit keys, at about 4 bits a key.
+    """Places 0 to n - 1 for n different 64-bit keys, at about 4 bits a key; equal keys are an error.
 
     Keys are thrown into a bit array; those alone in their slot keep it, the
     others go on to a smaller array with another hash (Limasset et al., "Fast
@@ -46,6 +46,7 @@ class PerfectHash:
             bits = np.unpackbits(level)
             self.sums.append((before + np.cumsum(bits, dtype=np.int64) - 1, bits))
             before += int(bits.sum())
+        self.size = before
 
     @staticmethod
     def _slots(keys: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -57,6 +58,8 @@ class PerfectHash:
 
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
+        if len(np.unique(keys)) < len(keys):
+            raise ValueError("equal keys can't have places of their own")
         levels = []
         while len(keys):
             size = (len(keys) * 2 + 7) // 8 * 8
@@ -99,10 +102,16 @@ def _signed(value: int) -> int:
 
 
 def _build_shard(lines: pa.Table) -> pa.Table:
-    """One row with a shard's perfect hash and its arrays."""
-    keys = lines["place_hash"].to_numpy().view(np.uint64)
+    """One row with a shard's perfect hash and its arrays.
+
+    Of different lines with the same first hash, one has the place; the others
+    follow at the end of the arrays, where a probe that missed looks for them.
+    """
+    keys, first = np.unique(lines["place_hash"].to_numpy().view(np.uint64), return_index=True)
     placed = PerfectHash.build(keys)
-    order = np.argsort(placed.places(keys))
+    others = np.setdiff1d(np.arange(lines.num_rows), first)
+    shared = placed.places(lines["place_hash"].to_numpy()[others].view(np.uint64)).astype("<i8")
+    order = np.concatenate((first[np.argsort(placed.places(keys))], others))
     column = lambda name: lines[name].to_numpy()[order].astype("<i8").tobytes()
     return pa.table(
         {
@@ -111,6 +120,7 @@ def _build_shard(lines: pa.Table) -> pa.Table:
             "prints": pa.array([column("print_hash")], pa.binary()),
             "counts": pa.array([column("n_documents")], pa.binary()),
             "owners": pa.array([column("owner")], pa.binary()),
+            "shared": pa.array([shared.tobytes()], pa.binary()),
         }
     )
 
@@ -126,14 +136,16 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batch["levels"][begin].is_valid:
                 levels = [np.frombuffer(x, np.uint8) for x in batch["levels"][begin].as_py()]
                 read = lambda name: np.frombuffer(batch[name][begin].as_py(), "<i8")
-                shard, index = int(shards[begin]), (PerfectHash(levels), read("prints"), read("owners"))
+                shard, index = int(shards[begin]), (PerfectHash(levels), read("prints"), read("owners"), read("shared"))
                 begin += 1
             if begin == end or shard != shards[begin]:
                 continue
             part = batch.slice(begin, end - begin)
-            placed, prints, owners = index
+            placed, prints, owners, shared = index
             prints_asked = part["print_hash"].to_numpy()
             places = placed.places(part["place_hash"].to_numpy().view(np.uint64))
+            for at, place in enumerate(shared, placed.size):
+                places[(places == place) & (prints_asked == prints[at])] = at
             known = (places >= 0) & (prints[places] == prints_asked)
             dropped = known & (owners[places] != part["owner"].to_numpy())
             if dropped.any():
@@ -161,7 +173,7 @@ def line_index(lines: DataFrame) -> tuple[DataFrame, int]:
         .groupBy("shard")
         .applyInArrow(
             _build_shard,
-            "shard long, levels array<binary>, prints binary, counts binary, owners binary",
+            "shard long, levels array<binary>, prints binary, counts binary, owners binary, shared binary",
         ),
         "line-index",
     )
@@ -193,14 +205,20 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = 10) -> DataFrame:
     index, shards = line_index(lines)
     probes = lines.withColumn("shard", F.pmod("place_hash", F.lit(shards)))
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = 1 + tasks // shards
+    total = lines.count()
+    # Shards with more than a task's share of the probes; there are no more than tasks.
+    share = F.floor(F.count(F.lit(1)) * tasks / max(1, total)).cast("int")
+    busy = F.broadcast(probes.groupBy("shard").agg(share.alias("more")).where("more > 0"))
+    more = F.coalesce("more", F.lit(0))
     met = (
         index.drop("counts")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        .join(busy, "shard", "left")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), more)))
         .unionByName(
-            probes.withColumn("copy", F.pmod(F.hash("owner"), F.lit(copies))),
+            probes.join(busy, "shard", "left").withColumn("copy", F.pmod(F.hash("owner"), more + 1)),
             allowMissingColumns=True,
         )
+        .drop("more")
         .repartition("shard", "copy")
         .sortWithinPartitions("shard", "copy", F.col("levels").isNull())
     )

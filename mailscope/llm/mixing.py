@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from mailscope.operators.graph import join_by_key
 from mailscope.session import stored
 
+SHARDS = 64
 BLOCKS = 256
 # Sources that share a splitting tree.
 TREE_SOURCES = 1000
@@ -163,7 +164,7 @@ def mix_sources(
     documents: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
-    shards: int = 64,
+    shards: int = SHARDS,
     seed: int = 1,
 ) -> DataFrame:
     """How often the mix takes each document, and for which output shards.
@@ -241,11 +242,15 @@ def draw_mix(documents: DataFrame, seed: int = 1, **options) -> DataFrame:
         .select(F.col("doc_id").alias("mixed_id"), "shards")
         .dropDuplicates(["mixed_id"])
     )
+    # Each output shard is written in slices, so tasks grow in number with the partitions.
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = 1 + partitions // options.get("shards", SHARDS)
     return (
         documents.select("doc_id", F.struct("*").alias("row"))
         .join(chosen, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
         .select("row", F.posexplode("shards").alias("round", "shard"))
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.xxhash64(F.lit(seed), "round", "row.doc_id"))
+        .withColumn("slice", F.pmod(F.xxhash64("round", "row.doc_id"), F.lit(slices)))
+        .repartition("shard", "slice")
+        .sortWithinPartitions("shard", "slice", F.xxhash64(F.lit(seed), "round", "row.doc_id"))
         .select("row.*")
     )

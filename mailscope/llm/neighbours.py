@@ -3,8 +3,8 @@
 Vectors are kept in lists around centroids (Chen et al., "SPANN", NeurIPS 2021).
 The lists are balanced, as each centroid comes from halving a sample again and
 again. A vector near the boundary is kept in several lists. A query takes every
-list whose centroid is at most a given ratio farther than the nearest one; a
-small graph that links near centroids finds them from a few entry points.
+list whose centroid is at most a given ratio farther than the nearest one, and
+further lists if these hold too few vectors; a small graph that links near centroids finds them from a few entry points.
 
 Centroids and the ratio are fitted on a bounded sample; every vector is indexed.
 The ratio is the one at which the sample's own queries find the wanted share of
@@ -17,7 +17,7 @@ lists asked by many queries, are searched in blocks.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +49,9 @@ class Centroids:
     graph: np.ndarray
     longest: float
     ratio: float = 1.0
+    # Vectors that have each list as their nearest one, and how many of them a query needs.
+    sizes: np.ndarray | None = None
+    needed: int = 0
 
     def lifted(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         """Vectors get the coordinate that makes all of them equally long; queries get zero."""
@@ -83,10 +86,24 @@ class Centroids:
             distance = self.near(self.lifted(part, query), self.ratio if query else BOUNDARY)
             order = np.argsort(distance, axis=1, kind="stable")
             counts = np.isfinite(distance).sum(1)
+            if query and self.sizes is not None:
+                order, counts = self._enough(part, order, counts)
             found.extend(o[: n if query else min(n, COPIES)].tolist() for o, n in zip(order, counts, strict=True))
         return found
 
 
+    def _enough(self, vectors: np.ndarray, order: np.ndarray, counts: np.ndarray):
+        """Let queries with too few vectors in reach go on to the next nearest lists."""
+        held = np.cumsum(self.sizes[order], axis=1)
+        short = np.flatnonzero(held[np.arange(len(order)), counts - 1] < self.needed)
+        if len(short):
+            apart = ((self.lifted(vectors[short], True)[:, None] - self.points[None]) ** 2).sum(2)
+            order[short] = np.argsort(apart, axis=1, kind="stable")
+            held = np.cumsum(self.sizes[order[short]], axis=1)
+            counts[short] = np.maximum(counts[short], 1 + (held < self.needed).sum(1)).clip(max=len(self.points))
+        return order, counts
+
+
 def balanced_centroids(points: np.ndarray, lists: int, rng: np.random.Generator) -> np.ndarray:
     """Means of equally large parts, made by halving along the line between two means."""
     if lists <= 1 or len(points) < 2:
@@ -148,7 +165,7 @@ def _with_lists(vectors: DataFrame, centroids: Centroids, query: bool) -> DataFr
         found = centroids.lists(_matrix(column), query) if len(column) else []
         return pa.array(found, pa.list_(pa.int32()))
 
-    return vectors.withColumn("list", F.explode(lists(F.col("vector"))))
+    return vectors.select("*", F.posexplode(lists(F.col("vector"))).alias("place", "list"))
 
 
 def _search(k: int):
@@ -219,6 +236,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
     )
 
     kept = stored(_with_lists(entries, centroids, query=False), "posting-lists")
+    nearest = kept.where("place = 0").groupBy("list").count().collect()
+    sizes = np.zeros(len(centroids.points), int)
+    sizes[[r["list"] for r in nearest]] = [r["count"] for r in nearest]
+    centroids = replace(centroids, sizes=sizes, needed=k + 1)
     wanted = stored(
         asked.groupBy("vector")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 # Words remembered by one worker process, about 150 bytes each; as many older
 # ones stay until the next change.
-REMEMBERED_WORDS = 150_000
+REMEMBERED_WORDS = 250_000
 
 END_ID = 1
 
@@ -45,7 +45,7 @@ def _packed(ids: list[int]) -> bytes:
 class WordTokenizer(dict):
     """Encodes texts as little-endian unsigned 32-bit ids, without adding special tokens.
 
-    The mapping itself holds the ids of the words met so far.
+    The mapping itself holds the ids of the words met so far, with A-Z lower-cased.
     """
 
     def __init__(self, path: str):
@@ -53,10 +53,12 @@ class WordTokenizer(dict):
         self.older: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces = self.tokenizer.model.tokenize
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         probe = ["Straße", "don't", "été", "x1.", "naïveté", "word"]
-        self.by_word = self.whole(" \n".join(probe) + "\t") == b"".join(
+        marked = all(token.strip(PUNCTUATION) != token and len(token.split()) == 1 for token in self.added)
+        self.by_word = marked and self.whole(" \n".join(probe) + "\t") == b"".join(
             self.whole(word) for word in probe
-        ) and all(self[word.encode()] == self.whole(word) for word in probe)
+        ) and all(self[word.encode().lower()] == self.whole(word) for word in probe)
 
     def whole(self, text: str) -> bytes:
         """The ids of a text, by the tokenizer's own full path."""
@@ -65,21 +67,31 @@ class WordTokenizer(dict):
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
-            ids = self._new(word)
+            core = word.rstrip(PUNCTUATION)
+            if core and len(core) < len(word) and self._plain(core):
+                # A rare word is remembered once, not again with each mark behind it.
+                rare = core not in self and core not in self.older
+                ids = self[core] + self[word[len(core) :]]
+                if rare:
+                    return ids
+            else:
+                ids = self._new(word)
         self[word] = ids
         return ids
 
+    @staticmethod
+    def _plain(word: bytes) -> bool:
+        """Only Latin letters, which the tokenizer parts from marks behind them."""
+        if word.isalpha():  # ASCII letters only
+            return True
+        letters = word.decode()
+        return letters.isalpha() and max(letters) < "ɐ"
+
     def _new(self, word: bytes) -> bytes:
-        core = word.rstrip(PUNCTUATION)
-        if core.isalpha():  # ASCII letters only
-            if len(core) < len(word):
-                return self[core] + self[word[len(core) :]]
+        if word.isalpha():
             return _packed([t.id for t in self.pieces(word.lower().decode())])
-        letters = core.decode()
-        if letters.isalpha() and max(letters) < "ɐ":  # Latin letters with accents
-            if len(core) < len(word):
-                return self[core] + self[word[len(core) :]]
-            letters = letters.lower()
+        if self._plain(word):
+            letters = word.decode().lower()
             if letters.isalpha() and unicodedata.is_normalized("NFC", letters):
                 piece = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
                 return _packed([t.id for t in self.pieces(piece)])
@@ -94,7 +106,12 @@ class WordTokenizer(dict):
         if len(self) > REMEMBERED_WORDS:
             self.older = dict(self)
             self.clear()
-        return b"".join(map(self.__getitem__, text.encode().split()))
+        data = text.encode()
+        lowered = data.lower()
+        # An added token must stand as it is written, so such texts keep their case.
+        if any(token in lowered for token in self.added):
+            lowered = data
+        return b"".join(map(self.__getitem__, lowered.split()))
 
 
 @functools.cache

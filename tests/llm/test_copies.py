@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -169,3 +170,26 @@ def test_empty_tables(no_documents):
     assert exact_dedup.find_copies(no_documents).count() == 0
     assert simhash.near_duplicates(no_documents).count() == 0
     assert line_dedup.drop_shared_lines(no_documents).count() == 0
+
+
+def test_different_lines_with_the_same_first_hash(spark):
+    """Made-up hashes, as no two lines are known to share one."""
+    lines = [(5, 1, 100), (5, 2, 200), (5, 3, 300), (6, 1, 400), (-7, 9, 500)]
+    names = ["place_hash", "print_hash", "owner"]
+    shard = pa.table({n: pa.array([r[i] for r in lines], pa.int64()) for i, n in enumerate(names)})
+    shard = shard.append_column("shard", pa.array([0] * 5, pa.int64())).append_column("n_documents", pa.array([2] * 5, pa.int64()))
+    index = line_dedup._build_shard(shard)
+    asked = [(5, 1, 100), (5, 1, 900), (5, 2, 900), (5, 3, 900), (5, 4, 900), (6, 2, 900), (-7, 9, 900), (8, 9, 900)]
+    probes = pa.table({n: pa.array([r[i] for r in asked], pa.int64()) for i, n in enumerate(names)})
+    probes = probes.append_column("shard", pa.array([0] * len(asked), pa.int64()))
+    batch = pa.concat_tables([index, probes], promote_options="default").combine_chunks().to_batches()
+    found = [(r["owner"], r["print_hash"]) for b in line_dedup._probe(iter(batch)) for r in b.to_pylist()]
+    assert found == [(900, 1), (900, 2), (900, 3), (900, 9)]
+
+
+def test_common_line_with_more_shards_than_tasks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_LINES", 8)
+    rows = [(i, f"the line that all documents share\nline number {i % 60} of a few") for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["row"]["doc_id"]: r["n_dropped"] for r in line_dedup.drop_shared_lines(table).collect()}
+    assert found == {i: (i > 0) + (i >= 60) for i in range(600)}
