@@ -20,10 +20,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Take out lines that an earlier document has; documents left without any text go."""
+    """Take out lines that an earlier document has; documents without any words go."""
     cut = line_dedup.drop_shared_lines(docs, min_chars=10)
     changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
-    return cut.where("n_dropped = 0 OR trim(kept) != ''").select(
+    return cut.where(F.col("kept").rlike(r"[^\x20\x09-\x0D]")).select(
         *[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns]
     )
 
