@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 # Words remembered by one worker process, about 150 bytes each; as many older
 # ones stay until the next change.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 500_000
 
 END_ID = 1
 
