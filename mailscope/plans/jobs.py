@@ -9,6 +9,8 @@ so that collected instants read as UTC; day and hour buckets use the explicit
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import approx as ap
@@ -18,16 +20,18 @@ from mailscope.operators import graph as gr
 from mailscope.operators import influence as inf
 from mailscope.operators import ingest as ig
 from mailscope.operators import people as pe
+from mailscope.operators import planning as pl
 from mailscope.operators import quality as qa
 from mailscope.operators import quotes as qu
 from mailscope.operators import reports as rp
 from mailscope.operators import responses as rs
 from mailscope.operators import shares as sh
+from mailscope.operators import teams as te
 from mailscope.operators import threads as th
 from mailscope.operators import topics as tp
 from mailscope.operators import trends as tr
 from mailscope.plans import catalog as ct
-from mailscope.session import scratch_folder, use_utc
+from mailscope.session import scratch_folder, stored, use_utc
 from mailscope.sources import views as vw
 from mailscope.streaming import reports as sr
 from mailscope.streaming.buckets import BucketTable
@@ -438,6 +442,29 @@ def recurring_groups(spark: SparkSession, folder: str, min_messages: int = 2) ->
     return tr.recurring_groups(messages(spark, folder), min_messages)
 
 
+def frequent_teams(spark: SparkSession, folder: str, min_messages: int = 50) -> DataFrame:
+    """Teams who keep appearing together, whoever else is on the messages."""
+    return te.frequent_teams(messages(spark, folder), min_messages)
+
+
+def active_people(
+    spark: SparkSession,
+    folder: str,
+    periods: list[tuple[dt.date, dt.date]] | None = None,
+    zone: str = "UTC",
+) -> DataFrame:
+    """Distinct senders and receivers of any period, from one stored sketch for each day."""
+    days = stored(pl.daily_people(deliveries(spark, folder), zone), "daily-people")
+    return pl.active_people(days, periods)
+
+
+def volume_forecast(
+    spark: SparkSession, folder: str, start: dt.date = dt.date(2002, 6, 3), weeks: int = 4
+) -> DataFrame:
+    """Expected recipient slots for every hour of the coming weeks."""
+    return pl.volume_forecast(messages(spark, folder), start, weeks)
+
+
 # SQL access and the report catalog
 
 
