@@ -5,25 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailscope.operators.deliveries import address_list
-
-
-def first_copies(messages: DataFrame) -> DataFrame:
-    """(id, sender, timestamp, people): messages with all three set, one for each id.
-
-    Of several copies the earliest counts, then the one with the smallest path.
-    ``people`` are the distinct recipients.
-    """
-    ids = F.transform(F.concat(*[address_list(n) for n in ("to", "cc", "bcc")]), lambda a: a["id"])
-    usable = messages.select(
-        F.col("header.id").alias("id"),
-        F.col("header.timestamp").alias("timestamp"),
-        "path",
-        F.col("header.from.id").alias("sender"),
-        F.array_compact(F.array_distinct(ids)).alias("people"),
-    ).where("id IS NOT NULL AND sender IS NOT NULL AND timestamp IS NOT NULL")
-    first = usable.groupBy("id").agg(F.min(F.struct("timestamp", "path", "sender", "people")).alias("m"))
-    return first.select("id", "m.sender", "m.timestamp", "m.people")
+from mailscope.operators.deliveries import address_list, distinct_ids
+from mailscope.sources.store import first_usable_copies
 
 
 def pair_exchanges(messages: DataFrame, gap_seconds: int = 86400) -> DataFrame:
@@ -34,8 +17,9 @@ def pair_exchanges(messages: DataFrame, gap_seconds: int = 86400) -> DataFrame:
     ended_at, n_messages and n_turns (changes of sender). A message to several
     people belongs to several pairs; mail to oneself belongs to none.
     """
+    lists = F.concat(*[address_list(n) for n in ("to", "cc", "bcc")])
     pairs = (
-        first_copies(messages)
+        first_usable_copies(messages, distinct_ids(lists).alias("people"))
         .withColumn("other", F.explode("people"))
         .where("sender != other")
         .select(

@@ -14,11 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mailscope.operators import approx as ap
+from mailscope.operators import chats as ch
 from mailscope.operators import deliveries as dv
 from mailscope.operators import exchanges as ex
 from mailscope.operators import graph as gr
 from mailscope.operators import influence as inf
 from mailscope.operators import ingest as ig
+from mailscope.operators import leaks as lk
 from mailscope.operators import people as pe
 from mailscope.operators import planning as pl
 from mailscope.operators import quality as qa
@@ -465,6 +467,24 @@ def volume_forecast(
     return pl.volume_forecast(messages(spark, folder), start, weeks)
 
 
+# Moving and guarding mail
+
+
+def chat_import(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the archive as an import for a chat service, and return its messages.
+
+    It goes to ``out_dir``, or else to a new folder under the shared checkpoint
+    folder, with unusable messages and the reasons beside it."""
+    out = out_dir or scratch_folder(spark, "chat-import")
+    ch.write_chat_import(messages(spark, folder), out)
+    return spark.read.parquet(f"{out}/messages")
+
+
+def internal_mail_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Internal mail that later left its domain, and the message that took it out."""
+    return lk.internal_mail_leaks(messages(spark, folder))
+
+
 # SQL access and the report catalog
 
 

@@ -112,3 +112,20 @@ def dedupe_messages(messages: DataFrame) -> DataFrame:
     )
     kept = best.select(*[F.col(f"_m.{c}").alias(c) for c in cols])
     return kept.unionByName(no_id)
+
+
+def first_usable_copies(messages: DataFrame, *columns: Column) -> DataFrame:
+    """(id, timestamp, path, sender, then ``columns``) of messages with an id, a
+    sender and a time, one row for each id.
+
+    Of several copies the earliest counts, then the one with the smallest path.
+    """
+    usable = messages.select(
+        F.col("header.id").alias("id"),
+        F.col("header.timestamp").alias("timestamp"),
+        "path",
+        F.col("header.from.id").alias("sender"),
+        *columns,
+    ).where("id IS NOT NULL AND sender IS NOT NULL AND timestamp IS NOT NULL")
+    copy = F.struct(*[c for c in usable.columns if c != "id"])
+    return usable.groupBy("id").agg(F.min(copy).alias("first")).select("id", "first.*")
