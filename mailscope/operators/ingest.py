@@ -2,8 +2,9 @@
 
 Every step is a DataFrame-to-DataFrame transformation built from column
 expressions, so a whole corpus is parsed in one narrow stage: no shuffle, no
-Python, one pass over the text. The only shuffle is the reduction of the file
-listing to the current version of each file.
+Python, one pass over the text. The only shuffle is the choice of each file's
+current version. Steps with short results choose it after parsing, so that no
+text is shuffled; the others choose it before.
 
 The parser rules (header names that start a known field, header names to
 ignore) come from a small configuration table that is read once, with its
@@ -12,6 +13,7 @@ size checked, and folded into the expressions as literals.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,7 @@ from mailscope.functions.headers import (
 from mailscope.functions.subjects import classify_subject
 from mailscope.functions.text import empty_to_null, regex_quote, trim_blanks, unix_newlines
 from mailscope.functions.timestamps import parse_date_header, parse_quoted_sent
+from mailscope.session import stored
 
 MAX_RULES = 10_000
 
@@ -92,12 +95,14 @@ def current_mail_files(files: DataFrame) -> DataFrame:
 
     Keeps paths ending in ``txt`` (so ``.txt.bak`` and ``.cats`` are dropped),
     then one row per path: the greatest ``modified_at``, ties broken by the
-    largest ``raw``. Exact repeats collapse on the way. This is the one
-    shuffle of the raw text; a listing already partitioned by path (see
-    :func:`mailscope.sources.archive.spread`) is reduced without another.
+    largest ``raw``. Exact repeats collapse on the way. This shuffles the raw
+    texts; for short results of the files, :func:`of_current_files` doesn't.
     """
     latest = (
         files.where(F.col("path").endswith("txt"))
+        # Few files have several versions, so sorting texts to combine them
+        # before the shuffle would gain nothing. The grouping reuses this one.
+        .repartition("path")
         .groupBy("path")
         .agg(F.max(F.struct("modified_at", "raw")).alias("v"))
     )
@@ -155,6 +160,51 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def of_all_versions(files: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A parsing ``step`` applied to every version of each message file.
+
+    In the result, ``path`` also holds the version: its time and the text's digest.
+    """
+    version = F.struct("path", "modified_at", F.sha2("raw", 256).alias("digest")).alias("path")
+    mail = files.where(F.col("path").endswith("txt"))
+    return step(split_headers_body(mail.select(version, "modified_at", "raw")))
+
+
+def of_current_files(files: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A parsing ``step`` applied to the current version of each message file.
+
+    Returns path, modified_at and the step's other columns. The current version is
+    that of :func:`current_mail_files`, but the step runs first, so only its results
+    are shuffled. Texts are read again, and compared, just where different ones of
+    a file have the same time.
+    """
+    results = stored(of_all_versions(files, step), "file-versions")
+    columns = [c for c in results.columns if c != "path"]
+    versions = results.select("path.*", F.struct(*columns).alias("result"))
+    same_time = ["path", "modified_at"]
+    tied = (
+        versions.groupBy(*same_time)
+        .agg((F.min("digest") != F.max("digest")).alias("differ"))
+        .where("differ")
+        .select(*same_time)
+    )
+    if not tied.isEmpty():
+        # Once written, its size is known: Spark broadcasts it if it is small.
+        largest = (
+            files.join(stored(tied, "tied-versions"), same_time, "left_semi")
+            .groupBy(*same_time)
+            .agg(F.sha2(F.max("raw"), 256).alias("largest"))
+        )
+        versions = versions.join(largest, same_time, "left").where(
+            "largest IS NULL OR digest = largest"
+        )
+    latest = versions.groupBy("path").agg(
+        F.max("modified_at").alias("modified_at"),
+        F.max_by("result", F.struct("modified_at", "digest")).alias("result"),
+    )
+    return latest.select("path", "modified_at", "result.*")
+
+
 def _value(name: str) -> Column:
     return field_value(F.col("headers"), name)
 
@@ -425,11 +475,7 @@ def late_arrivals(
 ) -> DataFrame:
     """Current message files written more than ``threshold_seconds`` after
     their own Date, with the delay in whole seconds (rounded down)."""
-    timed = computed_once(
-        _split(current_mail_files(files)).select(
-            "path", parse_date_header(_value("date"), zone).alias("timestamp"), "modified_at"
-        )
-    )
+    timed = of_current_files(files, lambda split: normalize_message_times(split, zone))
     delay = F.floor(
         (F.unix_micros(F.col("modified_at")) - F.unix_micros(F.col("timestamp"))) / 1_000_000
     ).cast("bigint")

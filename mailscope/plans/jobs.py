@@ -44,7 +44,6 @@ from mailscope.sources.archive import (
     PARSER_RULES,
     read_table,
     scan_corpus,
-    spread,
     table_glob,
 )
 from mailscope.sources import store as st
@@ -328,7 +327,7 @@ def approx_heavy_connections(
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_table(spark, folder, MAIL_FILES))
+    return read_table(spark, folder, MAIL_FILES)
 
 
 def _rules(spark: SparkSession, folder: str) -> ig.ParserRules:
@@ -339,6 +338,10 @@ def _current_split(spark: SparkSession, folder: str, skips=()) -> DataFrame:
     return ig.split_headers_body(ig.current_mail_files(_files(spark, folder)), skips)
 
 
+def _of_current_files(spark: SparkSession, folder: str, step) -> DataFrame:
+    return ig.of_current_files(_files(spark, folder), step).drop("modified_at")
+
+
 def current_mail_files(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of each message file."""
     return ig.current_mail_files(_files(spark, folder))
@@ -351,22 +354,24 @@ def split_headers_body(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_message_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Message-ID, media type, charset and attachment per file."""
-    return ig.extract_message_metadata(_current_split(spark, folder))
+    return _of_current_files(spark, folder, ig.extract_message_metadata)
 
 
 def normalize_message_times(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """The Date header of each file as a UTC instant."""
-    return ig.normalize_message_times(_current_split(spark, folder), zone)
+    return _of_current_files(
+        spark, folder, lambda split: ig.normalize_message_times(split, zone)
+    )
 
 
 def extract_participants(spark: SparkSession, folder: str) -> DataFrame:
     """Sender and recipient lists of each file."""
-    return ig.extract_participants(_current_split(spark, folder))
+    return _of_current_files(spark, folder, ig.extract_participants)
 
 
 def classify_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Reply/forward flags and stripped subject of each file."""
-    return ig.classify_subjects(_current_split(spark, folder))
+    return _of_current_files(spark, folder, ig.classify_subjects)
 
 
 def extract_body_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,7 +440,7 @@ def usage_spikes(
 
 def topic_trends(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     """Labelled message files per month and topic."""
-    times = ig.normalize_message_times(_current_split(spark, folder))
+    times = normalize_message_times(spark, folder)
     return tr.topic_trends(times, read_table(spark, folder, MAIL_CATEGORIES), zone)
 
 

@@ -28,21 +28,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, key: str = "path") -> DataFrame:
-    """Rows spread over at least the cluster's default parallelism.
-
-    Parsing and exploding messages is CPU work done row by row; a small input
-    stored as a single file would otherwise run it in one task. Large inputs
-    already scan as many partitions and pass through unchanged (no shuffle).
-    Rows are hash-partitioned by ``key`` (the file path), which a later
-    de-duplication by path reuses instead of shuffling again.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, key)
-
-
 def scan_corpus(spark: SparkSession, folder: str, suffix: str = "txt") -> DataFrame:
     """Raw message files under ``folder``, one row per file: (path, raw, modified_at).
 

@@ -207,3 +207,25 @@ def test_fields_that_are_not_listed_count_as_absent(spark, files):
     assert (kept["cc"], kept["bcc"], kept["content_type"], kept["charset"], kept["attachment"]) == ([], [], None, None, None)
     assert kept["to"] == full["to"] and kept["subject"] == full["subject"] and full["cc"]
     assert ig.ingest_mail_corpus(files, ig.ParserRules(fields=("id", "date"))).isEmpty()
+
+
+def test_versions_of_short_results_are_chosen_without_shuffling_texts(spark):
+    later = T0 + dt.timedelta(days=1)
+    rows = [  # made-up versions: two differ at the latest time, one is repeated
+        ("a.txt", "Subject: old\n\nzz", T0),
+        ("a.txt", "Subject: re: b\n\n1", later),
+        ("a.txt", "Subject: re: c\n\n0", later),
+        ("a.txt", "Subject: re: c\n\n0", later),
+        ("b.txt", "Subject: first\n\nz", T0),
+        ("b.txt", "Subject: a\n\n", later),
+        ("b.txt.bak", "Subject: other\n\n", later),
+    ]
+    files = spark.createDataFrame(rows, "path string, raw string, modified_at timestamp")
+    for table in (files, files.where("path != 'a.txt'"), files.limit(0)):
+        split = ig.split_headers_body(ig.current_mail_files(table))
+        got = ig.of_current_files(table, ig.classify_subjects)
+        assert by_path(got.drop("modified_at")) == by_path(ig.classify_subjects(split))
+    parsed = ig.of_all_versions(files, ig.normalize_message_times)
+    assert "Exchange" not in parsed._jdf.queryExecution().executedPlan().toString()
+    untied = ig.of_current_files(files.where("path != 'a.txt'"), ig.normalize_message_times)
+    assert "raw" not in untied._jdf.queryExecution().toString()

@@ -109,15 +109,3 @@ def test_export_reports(spark):
     assert [w[0] for w in written] == list(range(1, 21))
     assert all(os.path.isdir(w[2]) for w in written)
     assert spark.read.parquet(written[14][2]).first()["total_count"] > 0
-
-
-def test_spread_only_touches_narrow_inputs(spark):
-    from mailscope.sources.archive import spread
-
-    target = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000).selectExpr("cast(id as string) as path").repartition(target * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(1000).selectExpr("cast(id as string) as path").coalesce(1)
-    spread_out = spread(narrow)
-    assert spread_out.rdd.getNumPartitions() == target
-    assert spread_out.count() == 1000
