@@ -52,6 +52,12 @@ def scores(counts, min_count, limit):
     }
 
 
+def test_a_word_right_after_a_piece_end_starts_a_piece():
+    codes, words, pieces = collocations.word_stream(b".one two,three four\n\nfive ;six")
+    assert [words[c].as_py() for c in codes.tolist()] == ["one", "two", "three", "four", "five", "six"]
+    assert pieces.tolist() == [1, 1, 2, 2, 4, 5]
+
+
 @pytest.mark.parametrize("shards, slot_bits", [(1, 10), (2, 24), (5, 4)])
 def test_counts_are_whole_for_any_shards_and_slots(odd, corpus, shards, slot_bits):
     for table, least in ((odd, 2), (corpus, 30)):
