@@ -47,6 +47,16 @@ def test_teams_with_changing_extra_people(spark):
     assert frequent_teams(messages_df(spark, rows), 500).isEmpty()
 
 
+def test_teams_with_a_message_to_hundreds_of_people(spark):
+    # Made up: everyone is on two messages of their own and one to all.
+    everyone = [f"p{i:03}" for i in range(600)]
+    rows = [message(f"{p}{i}", f"<{p}{i}>", at(2001, 1, 1), p, [], [], None) for p in everyone for i in range(2)]
+    rows.append(message("all", "<all>", at(2001, 1, 1), everyone[0], everyone[1:], [], None))
+    rows += [message(f"t{i}", f"<t{i}>", at(2001, 1, 1), "p001", ["p002", "p003"], [], None) for i in range(2)]
+    found = frequent_teams(messages_df(spark, rows), 3).collect()
+    assert [tuple(r) for r in found] == [(["p001", "p002", "p003"], 3)]
+
+
 def test_active_people_in_any_period(spark):
     data = folder("sf0.01")
     exact = jobs.deliveries(spark, data).select(F.to_date("tstamp").alias("date"), "sender", "receiver").dropna(subset=["date"]).cache()
