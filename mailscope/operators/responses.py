@@ -7,7 +7,7 @@ response. This is the library's only self-join, planned so that no step
 pairs up originals with responses wholesale:
 
 1. Messages are reduced to one per Message-ID, and originals are exploded to
-   one row per (sender, recipient, word set) -- the *key*.
+   one row per (sender, recipient, word set) -- the *key*, shuffled as a hash.
 2. Each distinct key picks the word that the fewest subjects going back
    between its two people use.
    Keys are joined to responses, exploded by their words, on (pair, that
@@ -30,11 +30,11 @@ from mailscope.functions.subjects import subject_words
 from mailscope.functions.timestamps import local_time, millis_between
 from mailscope.operators.deliveries import address_list
 from mailscope.operators.people import all_recipient_ids
-from mailscope.session import checkpoint_root
+from mailscope.session import stored
 from mailscope.sources.store import dedupe_messages
 
 HOUR_MICROS = 3_600_000_000
-KEY = ["o_sender", "o_rcpt", "o_words"]
+KEY = ["key_1", "key_2"]
 
 
 def _narrow(messages: DataFrame) -> DataFrame:
@@ -67,6 +67,19 @@ def matching_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _key() -> list[Column]:
+    """An original's sender, recipient and words as 128 bits, which tell all keys apart."""
+    return [F.xxhash64(F.lit(i), "o_sender", "o_rcpt", "o_words").alias(k) for i, k in enumerate(KEY)]
+
+
+def _spot(original_sender: str, responder: str, word: str) -> list[Column]:
+    """Two people and a word as 64 bits, and the people as 32 more."""
+    return [
+        F.xxhash64(original_sender, responder, word).alias("spot"),
+        F.hash(original_sender, responder).alias("pair"),
+    ]
+
+
 def _earliest_after(rows: DataFrame, partition: list[str], order: Column) -> Column:
     """Running 'nearest later event' over rows sorted newest first."""
     w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(
@@ -80,49 +93,54 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = HOUR_MICROS)
 
     Ties between equally early responses go to the smallest response id.
     """
-    checkpoint_root(messages.sparkSession)
-    # Materialised once (in the shared checkpoint folder): every later step
-    # reads these messages, and each would otherwise repeat the de-duplication.
-    flat = matching_messages(messages).checkpoint(eager=True)
+    # Every later step reads these messages, and each would otherwise repeat the
+    # de-duplication.
+    flat = stored(matching_messages(messages), "matching-messages")
     originals = flat.where(F.size("words") > 0).select(
         F.col("id").alias("o_id"),
         F.col("sender").alias("o_sender"),
-        F.col("ts").alias("o_ts"),
+        F.col("ts").alias("ts"),
         F.col("words").alias("o_words"),
         F.explode("rcpts").alias("o_rcpt"),
     )
-    responses = flat.select(
-        F.col("id").alias("r_id"),
-        F.col("sender").alias("r_sender"),
-        F.col("ts").alias("r_ts"),
-        F.col("words").alias("r_words"),
-        F.explode("rcpts").alias("r_rcpt"),
-    ).select("*", F.explode("r_words").alias("r_word"))
+    # Hashes stand for people and words in all shuffles from here on.
+    responses = (
+        flat.select("id", "sender", "ts", "words", F.explode("rcpts").alias("rcpt"))
+        .select("*", F.explode("words").alias("word"))
+        .select(
+            *_spot("rcpt", "sender", "word"),
+            F.struct(F.col("ts").alias("r_ts"), F.col("id").alias("r_id")).alias("event"),
+            F.col("words").alias("r_words"),
+        )
+    )
     # Counted within a pair, so neither a word common to all mail nor one that
-    # a busy pair puts into every subject gathers rows under one key. A word that
-    # no response has gets no count, and its key then meets no response.
-    word_use = responses.groupBy(
-        F.col("r_rcpt").alias("o_sender"), F.col("r_sender").alias("o_rcpt"), F.col("r_word").alias("word")
-    ).agg(F.count(F.lit(1)).alias("uses"))
+    # a busy pair puts into every subject gathers rows under one key.
+    word_use = responses.groupBy("spot").agg(F.count(F.lit(1)).alias("uses"))
+    # A key with a word that no response has can't be answered and drops out.
     rarest = (
-        originals.select(*KEY)
+        originals.select("o_sender", "o_rcpt", "o_words")
         .distinct()
-        .select(*KEY, F.explode("o_words").alias("word"))
-        .join(word_use, ["o_sender", "o_rcpt", "word"], "left")
+        .select(*_key(), "o_sender", "o_rcpt", "o_words", F.explode("o_words").alias("word"))
+        .select(*KEY, "o_words", *_spot("o_sender", "o_rcpt", "word"))
+        .join(word_use, "spot")
         .groupBy(*KEY)
-        .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)), "word"))["word"].alias("key_word"))
-    )
-    events = (
-        rarest.join(
-            responses,
-            (F.col("o_rcpt") == F.col("r_sender"))
-            & (F.col("o_sender") == F.col("r_rcpt"))
-            & (F.col("key_word") == F.col("r_word")),
+        .agg(
+            F.min(F.struct("uses", "spot", "pair")).alias("at"),
+            F.first("o_words").alias("o_words"),
+            F.count(F.lit(1)).alias("known"),
         )
+        .where(F.col("known") == F.size("o_words"))
+        .select(*KEY, "o_words", "at.spot", "at.pair")
+    )
+    # Both lookups below read the candidates; compute the join once.
+    events = stored(
+        rarest.join(responses, ["spot", "pair"])
         .where(F.size(F.array_except(F.col("o_words"), F.col("r_words"))) == 0)
-        .select(*KEY, F.col("r_ts").alias("ts"), F.struct("r_ts", "r_id").alias("event"))
-        # Both lookups below read the candidates; compute the join once.
-        .checkpoint(eager=True)
+        .select(*KEY, F.col("event.r_ts").alias("ts"), "event"),
+        "response-candidates",
+    )
+    originals = originals.select(*_key(), "o_id", "o_sender", "o_rcpt", "ts").join(
+        events.select(*KEY).distinct(), KEY, "left_semi"
     )
 
     def bucket(ts: Column) -> Column:
@@ -131,23 +149,19 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = HOUR_MICROS)
     # Originals sort after events of the same instant (a response must be
     # strictly later); events of one instant sort by descending id, so the
     # smallest id is the one seen last.
-    kind = F.lit(1)
-    rows = originals.select(
-        *KEY, "o_id", F.col("o_ts").alias("ts"), kind.alias("is_original"),
-        F.lit(None).cast("struct<r_ts:timestamp,r_id:string>").alias("event"),
-    ).unionByName(
-        events.select(*KEY, F.lit(None).cast("string").alias("o_id"), "ts",
-                      F.lit(0).alias("is_original"), "event")
+    rows = originals.withColumn("is_original", F.lit(1)).unionByName(
+        events.withColumn("is_original", F.lit(0)), allowMissingColumns=True
     ).withColumn("bucket", bucket(F.col("ts")))
     newest_first = [F.desc("ts"), F.desc("is_original"), F.desc("event.r_id")]
-    in_bucket = (
+    in_bucket = stored(
         rows.withColumn("answer", _earliest_after(rows, [*KEY, "bucket"], newest_first))
         .where(F.col("is_original") == 1)
-        .checkpoint(eager=True)
+        .drop("event"),
+        "responses-in-bucket",
     )
 
     answered = in_bucket.where(F.col("answer").isNotNull())
-    pending = in_bucket.where(F.col("answer").isNull()).drop("answer", "event")
+    pending = in_bucket.where(F.col("answer").isNull()).drop("answer")
 
     # Earliest event of each later bucket, found on a table with one row per
     # (key, bucket): the pending buckets and the buckets holding events.

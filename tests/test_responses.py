@@ -81,3 +81,18 @@ def test_word_in_every_subject_of_a_busy_pair(spark):
     assert {(r.original_id, r.response_id, r.response_time_in_millis) for r in got} == {
         (f"o{i}", f"r{i}", 3_600_000) for i in range(30)
     }
+
+
+def test_nothing_is_written_as_uncompressed_checkpoints(spark, tmp_path):
+    # Made-up mail. Such checkpoints also run their last step twice.
+    rows = [message("a", "<a>", at(2001, 1, 1), PEOPLE[0], [PEOPLE[1]], subject="plan"),
+            message("b", "<b>", at(2001, 1, 2), PEOPLE[1], [PEOPLE[0]], subject="re: plan")]
+    earlier = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        found = matched_responses_all(messages_df(spark, rows)).collect()
+    finally:
+        if earlier:
+            spark.sparkContext.setCheckpointDir(earlier)
+    assert [(r["original_id"], r["response_id"]) for r in found] == [("<a>", "<b>")]
+    assert not list(tmp_path.rglob("rdd-*"))
