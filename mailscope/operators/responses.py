@@ -37,7 +37,7 @@ HOUR_MICROS = 3_600_000_000
 KEY = ["key_1", "key_2"]
 
 
-def _narrow(messages: DataFrame) -> DataFrame:
+def narrowed(messages: DataFrame) -> DataFrame:
     """Only the columns matching needs, so the de-duplication shuffle is small."""
     header = F.struct(
         F.col("header.id").alias("id"),
@@ -54,7 +54,7 @@ def _narrow(messages: DataFrame) -> DataFrame:
 def matching_messages(messages: DataFrame) -> DataFrame:
     """(id, sender, ts, rcpts, words): one row per Message-ID with an id, a
     sender and a time; rcpts excludes the sender; words are sorted."""
-    m = dedupe_messages(_narrow(messages))
+    m = dedupe_messages(narrowed(messages))
     sender = F.col("header.from.id")
     return m.where(
         F.col("header.id").isNotNull() & sender.isNotNull() & F.col("header.timestamp").isNotNull()
