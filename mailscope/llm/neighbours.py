@@ -72,10 +72,9 @@ class Centroids:
             best = distance.min(1)
             onward = distance[rows, nodes] <= ratio * best[rows]
             linked = self.graph[nodes[onward]]
-            flat = np.unique(np.repeat(rows[onward], linked.shape[1]) * len(self.points) + linked.ravel())
-            rows, nodes = np.divmod(flat, len(self.points))
-            fresh = np.isinf(distance[rows, nodes])
-            rows, nodes = rows[fresh], nodes[fresh]
+            reached = np.zeros(distance.shape, bool)
+            reached[rows[onward][:, None], linked] = True
+            rows, nodes = np.divmod(np.flatnonzero(reached & np.isinf(distance)), len(self.points))
         distance[distance > ratio * distance.min(1, keepdims=True)] = np.inf
         return distance
 
@@ -154,44 +153,80 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _compact(table: DataFrame) -> Column:
+    """Embeddings as they are if single precision, which takes half the bytes; others as doubles."""
+    given = table.schema["embedding"].dataType.simpleString()
+    return F.col("embedding").cast(given if given == "array<float>" else "array<double>")
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors as rows of doubles, without negative zeros."""
     joined = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return joined.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return joined.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(float) + 0.0
 
 
 def _with_lists(vectors: DataFrame, centroids: Centroids, query: bool) -> DataFrame:
+    """Vectors with the lists to keep them in, or to search for them, nearest first."""
+
     @F.arrow_udf("array<int>")
     def lists(column: pa.Array) -> pa.Array:
         found = centroids.lists(_matrix(column), query) if len(column) else []
         return pa.array(found, pa.list_(pa.int32()))
 
-    return vectors.select("*", F.posexplode(lists(F.col("vector"))).alias("place", "list"))
+    return vectors.withColumn("lists", lists(F.col("vector")))
 
 
 def _search(k: int):
     """For each query of a block, the best ``k`` ids in a block of vectors, as one row."""
     pairs = pa.list_(pa.struct([("away", pa.float64()), ("vec_id", pa.int64())]))
 
+    def best(asked: np.ndarray, points: np.ndarray, ids: pa.ListArray) -> pa.Array:
+        scores, n = asked @ points.T, min(k, len(points))
+        # The n-th of the highest scores of some parts is at most the n-th score of all,
+        # and found without ordering them all.
+        each = max(1, len(points) // (6 * n))
+        tops = scores[:, : len(points) // each * each].reshape(len(asked), each, -1).max(1)
+        edges = np.partition(tops, tops.shape[1] - n, axis=1)[:, tops.shape[1] - n]
+        # Every score at the edge is kept, so that ties are settled by id.
+        row, at = np.divmod(np.flatnonzero(scores >= edges[:, None] - 1e-12), len(points))
+        exact = np.concatenate(
+            [
+                (points[at[i : i + BLOCK]] * asked[row[i : i + BLOCK]]).sum(1)
+                for i in range(0, len(at), BLOCK)
+            ]
+        )
+        own = ids.take(pa.array(at))
+        times, vec_id = own.value_lengths().to_numpy(), own.flatten().to_numpy()
+        row, away = np.repeat(row, times), np.repeat(-exact, times)
+        order = np.lexsort((vec_id, away, row))
+        row, begins = row[order], np.searchsorted(row[order], np.arange(len(asked)))
+        first = np.arange(len(row)) - begins[row] < k
+        found = pa.StructArray.from_arrays(
+            [pa.array(away[order][first]), pa.array(vec_id[order][first], pa.int64())], ["away", "vec_id"]
+        )
+        ends = np.searchsorted(row[first], np.arange(len(asked) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
+
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
         rows = []
         if len(vectors) and len(queries):
             points, asked = _matrix(vectors["vector"]), _matrix(queries["vector"])
-            ids, n = vectors["ids"].to_pylist(), min(k, len(points))
-            for start in range(0, len(asked), 256):
-                part = asked[start : start + 256]
-                scores = part @ points.T
-                edges = np.partition(scores, len(points) - n, axis=1)[:, len(points) - n]
-                for query, own, edge in zip(part, scores, edges, strict=True):
-                    # Every score at the edge is kept, so that ties are settled by id.
-                    found = np.flatnonzero(own >= edge - 1e-12)
-                    exact = (points[found] * query).sum(1).tolist()
-                    best = sorted((-s, i) for s, at in zip(exact, found, strict=True) for i in ids[at])
-                    rows.append([{"away": away, "vec_id": i} for away, i in best[:k]])
-        return pa.table({"query": queries["query"][: len(rows)], "found": pa.array(rows, pairs)})
+            ids = vectors["ids"].combine_chunks()
+            rows = [best(asked[i : i + 128], points, ids) for i in range(0, len(asked), 128)]
+        found = pa.chunked_array(rows, pairs)
+        return pa.table({"query": queries["query"][: len(found)], "found": found})
 
     return search
 
 
+def _merged(found: DataFrame, k: int, *by: str) -> DataFrame:
+    """The first ``k`` findings of each group; those of a vector that is in several lists count once."""
+    merged = found.groupBy(*by).agg(F.sort_array(F.flatten(F.collect_list("found"))).alias("found"))
+    # Equal structs are neighbours after sorting; array_distinct would compare each with all others.
+    fresh = F.filter("found", lambda x, i: ~x.eqNullSafe(F.get("found", i - 1)))
+    return merged.withColumn("found", F.slice(fresh, 1, k))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed: int = 1) -> DataFrame:
     """For each query the ``k`` vectors with the largest inner product, as far as found.
 
@@ -204,39 +239,51 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
     holds null or non-finite components, or has another length than most have.
     Repeated rows count once. Other columns are ignored.
     """
-    as_double = F.col("embedding").cast("array<double>")
-    rows = vectors.select("vec_id", as_double.alias("vector")).where(usable(as_double)).dropna()
+    rows = vectors.select("vec_id", _compact(vectors).alias("vector")).where(usable(F.col("vector"))).dropna()
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size")
     width = (sizes.first() or [0])[0]
-    same = Window.partitionBy("vector").orderBy("vec_id")
+    # 128 bits tell all vectors apart. Sorting by the vectors would compare them number by number.
+    key = ["key_1", "key_2"]
+    same = Window.partitionBy(*key).orderBy("vec_id")
     entries = stored(
         rows.where(F.size("vector") == width)
+        .select("*", *[F.xxhash64(F.lit(i), "vector").alias(name) for i, name in enumerate(key)])
         .withColumn("n", F.dense_rank().over(same))
         .where(F.col("n") <= k + 1)
-        .groupBy("vector")
-        .agg(F.sort_array(F.collect_set("vec_id")).alias("ids")),
+        .groupBy(*key)
+        .agg(F.first("vector").alias("vector"), F.sort_array(F.collect_set("vec_id")).alias("ids"))
+        .drop(*key),
         "distinct-vectors",
     )
     asked = stored(
-        queries.select("vec_id", as_double.alias("vector"))
-        .where(usable(as_double) & (F.size("embedding") == width))
+        queries.select("vec_id", _compact(queries).alias("vector"))
+        .where(usable(F.col("vector")) & (F.size("vector") == width))
         .dropna()
         .distinct(),
         "query-vectors",
     )
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    as_double = F.col("vector").cast("array<double>")
+    length = F.sqrt(F.aggregate(as_double, F.lit(0.0), lambda total, x: total + x * x))
     n, longest = entries.agg(F.count(F.lit(1)), F.max(length)).first()
     spark = vectors.sparkSession
     kind = vectors.schema["vec_id"].dataType.simpleString()
     if not n:
         return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
-    sample = entries.orderBy(F.xxhash64(F.lit(seed), "vector"), "vector").select("vector").limit(SAMPLE)
+    # Hashes are even, so the lowest ones, twice as many as needed, hold the sample.
+    lowest = min(2**63 - 1, 2**65 * SAMPLE // n - 2**63)
+    sample = (
+        entries.select("vector", F.xxhash64(F.lit(seed), as_double).alias("hash"))
+        .where(F.col("hash") <= lowest)
+        .orderBy("hash", "vector")
+        .select("vector")
+        .limit(SAMPLE)
+    )
     centroids = fit_centroids(
         _matrix(sample.toArrow()["vector"]), longest, min(MAX_LISTS, 1 + int(LIST_SHARE * n**0.5)), k, seed
     )
 
     kept = stored(_with_lists(entries, centroids, query=False), "posting-lists")
-    nearest = kept.where("place = 0").groupBy("list").count().collect()
+    nearest = kept.groupBy(F.get("lists", F.lit(0)).alias("list")).count().collect()
     sizes = np.zeros(len(centroids.points), int)
     sizes[[r["list"] for r in nearest]] = [r["count"] for r in nearest]
     centroids = replace(centroids, sizes=sizes, needed=k + 1)
@@ -253,6 +300,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
         held = {r["list"]: r["count"] for r in table.groupBy("list").count().collect()}
         return F.get(F.array(*[F.lit(1 + held.get(i, 0) // BLOCK) for i in range(len(centroids.points))]), F.col("list"))
 
+    kept, sought = (table.withColumn("list", F.explode("lists")).drop("lists") for table in (kept, sought))
     vector_blocks, query_blocks = blocks(kept), blocks(sought)
     own = lambda count: F.pmod(F.xxhash64("vector"), count).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
@@ -264,12 +312,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, seed
         .applyInArrow(_search(k + 1), "query long, found array<struct<away: double, vec_id: long>>")
     )
     # A query's findings meet in two steps, so that no row gathers all blocks' at once.
-    nearest = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k + 1)
+    parts = found.withColumn("part", F.pmod(F.xxhash64("found"), F.lit(PARTS)))
     results = stored(
-        found.groupBy("query", F.pmod(F.xxhash64("found"), F.lit(PARTS)).alias("part"))
-        .agg(nearest.alias("found"))
-        .groupBy("query")
-        .agg(nearest.alias("found"))
+        _merged(_merged(parts, k + 1, "query", "part"), k + 1, "query")
         .join(wanted, "query")
         .select("vector", "n", "found"),
         "query-results",
