matched_responses: mail that nobody answered is no longer shuffled word by word

Symptom: matched_responses shuffled ten times as much as it read.
Evidence: each recipient of each message was sent on once for every subject word, with texts and ids, though only one in six has a reply that shares the longest word of the original.
Fix: hashes of two people and a word, with row numbers, tell first who can have answered whom; only those messages and recipients go into the matching, which is otherwise unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 664 -> 597 s, shuffle 5.71 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.78 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 273 -> 235 MB; at 6 GB of input CPU 2306 -> 1897 s, shuffle 35.07 -> 16.55 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 6.22 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 637 -> 591 s, shuffle 5.71 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 273 -> 235 MB.

@@ -6,10 +6,12 @@ contains every word of ``o``'s subject; each original keeps its earliest
 response. This is the library's only self-join, planned so that no step
 pairs up originals with responses wholesale:
 
-1. Messages are reduced to one per Message-ID, and originals are exploded to
-   one row per (sender, recipient, word set) -- the *key*, shuffled as a hash.
-2. Each distinct key picks the word that the fewest subjects going back
-   between its two people use.
+1. Messages are reduced to one per Message-ID. Of each, only the recipients stay
+   who sent back or got a subject with the longest word of the original. Most mail
+   is never answered and ends here, before its texts and ids are shuffled.
+2. Originals are exploded to one row per (sender, recipient, word set) -- the
+   *key*, shuffled as a hash. Each distinct key picks the word that the fewest
+   subjects going back between its two people use.
    Keys are joined to responses, exploded by their words, on (pair, that
    word), and the containment test runs on that small candidate set. The
    join runs once per distinct subject of a pair, not once per message.
@@ -80,6 +82,46 @@ def _spot(original_sender: str, responder: str, word: str) -> list[Column]:
     ]
 
 
+def _in_reach(flat: DataFrame) -> DataFrame:
+    """Messages that can take part in a match: (id, sender, ts, words, asked, answered).
+
+    A response has all words of its original, so also the longest. Where a subject
+    with that word went back, ``asked`` are the original's recipients who sent it and
+    ``answered`` the response's recipients who got it. Until this is known, only
+    hashes and row numbers (``n``, and ``at`` for the recipient) are shuffled.
+    """
+    longest = F.array_max(
+        F.transform("words", lambda w: F.named_struct(F.lit("length"), F.length(w), F.lit("word"), w))
+    )
+    sent = flat.select(
+        "n", "sender", "words", longest["word"].alias("longest"), F.posexplode("rcpts").alias("at", "rcpt")
+    )
+    originals = sent.where(F.size("words") > 0).select(
+        "n", "at", F.xxhash64("sender", "rcpt", "longest").alias("spot")
+    )
+    responses = sent.withColumn("word", F.explode("words")).select(
+        "n", "at", F.xxhash64("rcpt", "sender", "word").alias("spot")
+    )
+    # Read twice below.
+    responses = stored(
+        responses.join(originals.select("spot").distinct(), "spot", "left_semi"), "shared-words"
+    )
+    originals = originals.join(responses.select("spot").distinct(), "spot", "left_semi")
+    recipients = (
+        originals.select("n", F.col("at").alias("asked"))
+        .unionByName(responses.select("n", F.col("at").alias("answered")), allowMissingColumns=True)
+        .groupBy("n")
+        .agg(F.collect_set("asked").alias("asked"), F.collect_set("answered").alias("answered"))
+    )
+
+    def people(places: str) -> Column:
+        return F.transform(places, lambda at: F.get("rcpts", at)).alias(places)
+
+    return flat.join(recipients, "n").select(
+        "id", "sender", "ts", "words", people("asked"), people("answered")
+    )
+
+
 def _earliest_after(rows: DataFrame, partition: list[str], order: Column) -> Column:
     """Running 'nearest later event' over rows sorted newest first."""
     w = Window.partitionBy(*partition).orderBy(*order).rowsBetween(
@@ -94,18 +136,21 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = HOUR_MICROS)
     Ties between equally early responses go to the smallest response id.
     """
     # Every later step reads these messages, and each would otherwise repeat the
-    # de-duplication.
-    flat = stored(matching_messages(messages), "matching-messages")
-    originals = flat.where(F.size("words") > 0).select(
+    # de-duplication. The row numbers are fixed once they are written.
+    numbered = stored(
+        matching_messages(messages).withColumn("n", F.monotonically_increasing_id()), "matching-messages"
+    )
+    flat = stored(_in_reach(numbered), "messages-in-reach")
+    originals = flat.select(
         F.col("id").alias("o_id"),
         F.col("sender").alias("o_sender"),
         F.col("ts").alias("ts"),
         F.col("words").alias("o_words"),
-        F.explode("rcpts").alias("o_rcpt"),
+        F.explode("asked").alias("o_rcpt"),
     )
     # Hashes stand for people and words in all shuffles from here on.
     responses = (
-        flat.select("id", "sender", "ts", "words", F.explode("rcpts").alias("rcpt"))
+        flat.select("id", "sender", "ts", "words", F.explode("answered").alias("rcpt"))
         .select("*", F.explode("words").alias("word"))
         .select(
             *_spot("rcpt", "sender", "word"),

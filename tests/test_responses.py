@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from mailscope.operators.responses import matched_responses_all
+from mailscope.operators.responses import _in_reach, matched_responses_all
 
 from .builders import at, message, messages_df
 
@@ -96,3 +96,19 @@ def test_nothing_is_written_as_uncompressed_checkpoints(spark, tmp_path):
             spark.sparkContext.setCheckpointDir(earlier)
     assert [(r["original_id"], r["response_id"]) for r in found] == [("<a>", "<b>")]
     assert not list(tmp_path.rglob("rdd-*"))
+
+
+def test_only_people_who_share_a_subject_word_both_ways_are_looked_at(spark):
+    ana, bo, cy = "ana@x.test", "bo@x.test", "cy@x.test"  # made up for the test
+    rows = [
+        (0, "o", ana, at(2001, 1, 1), [bo, cy], ["budget", "plan"]),
+        (1, "r", bo, at(2001, 1, 2), [cy, ana], ["budget", "new", "plan"]),
+        (2, "other words", cy, at(2001, 1, 3), [ana], ["lunch"]),
+        (3, "one way", ana, at(2001, 1, 3), [cy], ["report"]),
+        (4, "no words", cy, at(2001, 1, 4), [ana], []),
+    ]
+    flat = spark.createDataFrame(
+        rows, "n long, id string, sender string, ts timestamp, rcpts array<string>, words array<string>"
+    )
+    found = {r["id"]: (r["asked"], r["answered"]) for r in _in_reach(flat).collect()}
+    assert found == {"o": ([bo], [bo]), "r": ([ana], [ana])}
