matched_responses_all: shuffle only the parts of a message that matching reads

Symptom: matched_responses_all shuffled much more than matching needs, also after unanswered mail was left out.
Evidence: choosing one copy of each message moved every address with its domain, once for each recipient list that named it; each word of an original took all its other words along.
Fix: copies are compared with the sender's id, each recipient's id once and the subject text; an original's words travel with its first word only. thread_participants uses the same narrower rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 600 -> 481 s, shuffle 5.71 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.78 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 273 -> 235 MB; at 6 GB of input CPU 2039 -> 1608 s, shuffle 35.07 -> 16.54 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 6.22 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 516 -> 612 s, shuffle 5.71 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.78 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 273 -> 235 MB.

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 
 from mailscope.functions.subjects import subject_words
 from mailscope.functions.timestamps import local_time, millis_between
-from mailscope.operators.deliveries import address_list
 from mailscope.operators.people import all_recipient_ids
 from mailscope.session import stored
 from mailscope.sources.store import dedupe_messages
@@ -40,32 +39,30 @@ KEY = ["key_1", "key_2"]
 
 
 def narrowed(messages: DataFrame) -> DataFrame:
-    """Only the columns matching needs, so the de-duplication shuffle is small."""
-    header = F.struct(
-        F.col("header.id").alias("id"),
-        F.col("header.timestamp").alias("timestamp"),
-        F.col("header.from").alias("from"),
-        address_list("to").alias("to"),
-        address_list("cc").alias("cc"),
-        address_list("bcc").alias("bcc"),
-        F.col("header.subject").alias("subject"),
+    """(path, header with id and timestamp, sender, rcpts, subject): only what matching
+    needs, so the de-duplication shuffle is small. rcpts has each recipient's id once."""
+    header = F.struct(F.col("header.id").alias("id"), F.col("header.timestamp").alias("timestamp"))
+    return messages.select(
+        "path",
+        header.alias("header"),
+        F.col("header.from.id").alias("sender"),
+        all_recipient_ids().alias("rcpts"),
+        F.col("header.subject.text").alias("subject"),
     )
-    return messages.select("path", header.alias("header"))
 
 
 def matching_messages(messages: DataFrame) -> DataFrame:
     """(id, sender, ts, rcpts, words): one row per Message-ID with an id, a
     sender and a time; rcpts excludes the sender; words are sorted."""
     m = dedupe_messages(narrowed(messages))
-    sender = F.col("header.from.id")
     return m.where(
-        F.col("header.id").isNotNull() & sender.isNotNull() & F.col("header.timestamp").isNotNull()
+        F.col("header.id").isNotNull() & F.col("sender").isNotNull() & F.col("header.timestamp").isNotNull()
     ).select(
         F.col("header.id").alias("id"),
-        sender.alias("sender"),
+        "sender",
         F.col("header.timestamp").alias("ts"),
-        F.filter(all_recipient_ids(), lambda x: x != sender).alias("rcpts"),
-        F.array_sort(subject_words(F.col("header.subject.text"))).alias("words"),
+        F.filter("rcpts", lambda x: x != F.col("sender")).alias("rcpts"),
+        F.array_sort(subject_words(F.col("subject"))).alias("words"),
     )
 
 
@@ -165,13 +162,14 @@ def matched_responses_all(messages: DataFrame, bucket_micros: int = HOUR_MICROS)
     rarest = (
         originals.select("o_sender", "o_rcpt", "o_words")
         .distinct()
-        .select(*_key(), "o_sender", "o_rcpt", "o_words", F.explode("o_words").alias("word"))
-        .select(*KEY, "o_words", *_spot("o_sender", "o_rcpt", "word"))
+        .select(*_key(), "o_sender", "o_rcpt", "o_words", F.posexplode("o_words").alias("i", "word"))
+        # Only the row of the first word takes all words along.
+        .select(*KEY, F.when(F.col("i") == 0, F.col("o_words")).alias("o_words"), *_spot("o_sender", "o_rcpt", "word"))
         .join(word_use, "spot")
         .groupBy(*KEY)
         .agg(
             F.min(F.struct("uses", "spot", "pair")).alias("at"),
-            F.first("o_words").alias("o_words"),
+            F.first("o_words", ignorenulls=True).alias("o_words"),
             F.count(F.lit(1)).alias("known"),
         )
         .where(F.col("known") == F.size("o_words"))

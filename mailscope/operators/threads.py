@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from mailscope.functions.subjects import thread_key
 from mailscope.operators.deliveries import address_list
 from mailscope.operators.graph import connected_components
-from mailscope.operators.people import all_recipient_ids
 from mailscope.operators.responses import matched_responses_all, narrowed
 from mailscope.sources.store import dedupe_messages
 
@@ -94,11 +93,8 @@ def thread_participants(messages: DataFrame, threads: DataFrame) -> DataFrame:
     taken one per Message-ID (as in the reconstruction); a person is counted
     once per message as a receiver, whichever lists name them.
     """
-    people = narrowed(messages).withColumn("header", F.col("header").dropFields("subject"))
-    m = dedupe_messages(people).select(
-        F.col("header.id").alias("id"),
-        F.col("header.from.id").alias("sender"),
-        all_recipient_ids().alias("rcpts"),
+    m = dedupe_messages(narrowed(messages).drop("subject")).select(
+        F.col("header.id").alias("id"), "sender", "rcpts"
     )
     joined = m.join(threads.where(F.col("thread_size") >= 2), "id")
     roles = joined.select(

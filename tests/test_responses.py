@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from mailscope.operators.responses import _in_reach, matched_responses_all
+from mailscope.operators.responses import _in_reach, matched_responses_all, narrowed
 
 from .builders import at, message, messages_df
 
@@ -112,3 +112,13 @@ def test_only_people_who_share_a_subject_word_both_ways_are_looked_at(spark):
     )
     found = {r["id"]: (r["asked"], r["answered"]) for r in _in_reach(flat).collect()}
     assert found == {"o": ([bo], [bo]), "r": ([ana], [ana])}
+
+
+def test_copies_are_compared_without_domains_and_repeated_recipients(spark):
+    ana, bo = "ana@x.test", "bo@x.test"  # made up for the test
+    row = message("a", "<a>", at(2001, 1, 1), ana, to=[bo, ana], cc=[bo], subject="plan")
+    rows = narrowed(messages_df(spark, [row, message("b", "<b>", None, None, to=[], subject=None)]))
+    assert "domain" not in rows.schema.simpleString()
+    assert [(r["path"], r["sender"], r["rcpts"], r["subject"]) for r in rows.orderBy("path").collect()] == [
+        ("a", ana, [bo, ana], "plan"), ("b", None, [], None)
+    ]
